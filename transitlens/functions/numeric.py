@@ -72,3 +72,10 @@ def percent_of(part: Column, whole: Column, places: int) -> Column:
     p = part.cast("decimal(20,0)") * F.lit(100)
     w = whole.cast("decimal(20,0)")
     return F.round(F.try_divide(p, F.when(w != 0, w)), places).cast("double")
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of a decimal column as a double: the exact decimal sum divided
+    by the count (``avg`` on decimals stops at the input scale + 4)."""
+    col = _col(c)
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))

@@ -314,3 +314,9 @@ def holiday_adjusted_seasonality(spark: SparkSession, source_dir: str) -> DataFr
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["SERVICE_MODES"]
+
+
+def run_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    from transitlens.plans import suite
+
+    return suite.run_report_suite(spark, source_dir, sinks.run_folder(spark, "report_suite"))

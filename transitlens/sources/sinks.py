@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: the session's
-    checkpoint directory (``spark.checkpoint.dir``)."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for written tables: the session's
+    checkpoint directory (``spark.checkpoint.dir``), else the warehouse
+    directory (``spark.sql.warehouse.dir``)."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.sql.warehouse.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for intermediate tables"
-        )
+        raise RuntimeError("name a shared folder in spark.checkpoint.dir for written tables")
     return folder.rstrip("/")
 
 
