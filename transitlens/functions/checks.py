@@ -44,20 +44,20 @@ def hourly_reason(mode="mode", trips="trips", travel_time="travel_time") -> Colu
 
 def whole_count(trips: Column | str = "trips") -> Column:
     """The whole number written in an accepted count ('12300.0' -> 12300)."""
-    return F.regexp_extract(strip(trips), r"^([0-9]+)", 1).cast("long")
+    return F.regexp_extract(strip(trips), r"^([0-9]+)", 1).try_cast("long")
 
 
 def second_of_day(travel_time: Column | str = "travel_time") -> Column:
     parts = F.split(_col(travel_time), ":")
     return (
-        parts.getItem(0).cast("int") * 3600
-        + parts.getItem(1).cast("int") * 60
-        + parts.getItem(2).cast("int")
+        parts.getItem(0).try_cast("int") * 3600
+        + parts.getItem(1).try_cast("int") * 60
+        + parts.getItem(2).try_cast("int")
     )
 
 
 def hour_of(travel_time: Column | str = "travel_time") -> Column:
-    return F.split(_col(travel_time), ":").getItem(0).cast("int")
+    return F.split(_col(travel_time), ":").getItem(0).try_cast("int")
 
 
 def service_mode(mode: Column | str = "mode") -> Column:
