@@ -18,8 +18,16 @@ from transitlens.sources import sinks, typed
 
 # Typed inputs --------------------------------------------------------------
 
-def trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return typed.trip_counts(R.read_feed(spark, source_dir, R.TRIP_COUNTS))
+# Columns each ridership report reads: the record dedup shuffles only these.
+BY_MODE = ("year", "travel_mode", "trips")
+BY_MONTH = ("year", "month", "travel_mode", "trips")
+BY_CARD = ("year", "travel_mode", "card_type", "trips")
+BY_MONTH_NUMBER = ("year", "month_num", "travel_mode", "trips")
+BY_UNIT = ("reporting_unit", "year", "travel_mode", "trips")
+
+
+def trips(spark: SparkSession, source_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    return typed.trip_counts(R.read_feed(spark, source_dir, R.TRIP_COUNTS), columns)
 
 
 def trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,47 +116,47 @@ def canonical_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 # Ridership -----------------------------------------------------------------
 
 def annual_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.annual_ridership(trips(spark, source_dir))
+    return ridership.annual_ridership(trips(spark, source_dir, BY_MODE))
 
 
 def mode_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.mode_share(trips(spark, source_dir))
+    return ridership.mode_share(trips(spark, source_dir, BY_MODE))
 
 
 def mode_share_within_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.mode_share(trips(spark, source_dir), within_year=True)
+    return ridership.mode_share(trips(spark, source_dir, BY_MODE), within_year=True)
 
 
 def monthly_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.monthly_ridership(trips(spark, source_dir))
+    return ridership.monthly_ridership(trips(spark, source_dir, BY_MONTH))
 
 
 def monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.monthly_seasonality(trips(spark, source_dir))
+    return ridership.monthly_seasonality(trips(spark, source_dir, BY_MONTH))
 
 
 def monthly_seasonality_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.monthly_seasonality_by_mode(trips(spark, source_dir))
+    return ridership.monthly_seasonality_by_mode(trips(spark, source_dir, BY_MONTH))
 
 
 def ridership_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.ridership_recovery(trips(spark, source_dir))
+    return ridership.ridership_recovery(trips(spark, source_dir, BY_MODE))
 
 
 def card_type_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.card_type_recovery(trips(spark, source_dir))
+    return ridership.card_type_recovery(trips(spark, source_dir, BY_CARD))
 
 
 def ridership_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.ridership_year_over_year(trips(spark, source_dir))
+    return ridership.ridership_year_over_year(trips(spark, source_dir, BY_MODE))
 
 
 def ridership_by_era(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.ridership_by_era(trips(spark, source_dir))
+    return ridership.ridership_by_era(trips(spark, source_dir, BY_MONTH))
 
 
 def reporting_unit_annual_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ridership.reporting_unit_annual_trips(trips(spark, source_dir))
+    return ridership.reporting_unit_annual_trips(trips(spark, source_dir, BY_UNIT))
 
 
 def approx_units_per_mode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,33 +164,33 @@ def approx_units_per_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ridership_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.ridership_forecast(trips(spark, source_dir))
+    return forecast.ridership_forecast(trips(spark, source_dir, BY_MONTH_NUMBER))
 
 
 # Payments ------------------------------------------------------------------
 
 def card_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.card_type_share(trips(spark, source_dir))
+    return payments.card_type_share(trips(spark, source_dir, BY_CARD))
 
 
 def card_type_share_in_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.card_type_share(trips(spark, source_dir), year=2023, within_scope=True)
+    return payments.card_type_share(trips(spark, source_dir, BY_CARD), year=2023, within_scope=True)
 
 
 def card_type_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.card_type_trend(trips(spark, source_dir))
+    return payments.card_type_trend(trips(spark, source_dir, BY_CARD))
 
 
 def card_share_within_mode(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.card_share_within_mode(trips(spark, source_dir))
+    return payments.card_share_within_mode(trips(spark, source_dir, BY_CARD))
 
 
 def contactless_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.contactless_adoption(trips(spark, source_dir))
+    return payments.contactless_adoption(trips(spark, source_dir, BY_CARD))
 
 
 def contactless_adoption_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.contactless_adoption_by_year(trips(spark, source_dir))
+    return payments.contactless_adoption_by_year(trips(spark, source_dir, BY_CARD))
 
 
 # Satisfaction --------------------------------------------------------------
@@ -310,7 +318,7 @@ def holidays_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holiday_adjusted_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holidays.holiday_adjusted_seasonality(trips(spark, source_dir), holiday_rows(spark, source_dir))
+    return holidays.holiday_adjusted_seasonality(trips(spark, source_dir, BY_MONTH), holiday_rows(spark, source_dir))
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["SERVICE_MODES"]

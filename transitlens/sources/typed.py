@@ -37,16 +37,22 @@ def label_trip_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def once_per_record(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per ``key``.  Copies of a record are identical, so any copy
-    may stand for it.  The shuffle is hashed on the key, which is evenly
-    spread, and Catalyst prunes the columns a caller does not use."""
-    return df.dropDuplicates([key])
-
-
-def trip_counts(raw: DataFrame) -> DataFrame:
-    """The typed ridership table: canonical labels, each record once."""
-    return once_per_record(label_trip_counts(raw))
+def once_per_record(df: DataFrame, columns: tuple[str, ...] = (), key: str = "record_id") -> DataFrame:
+    """One row per ``key``, keeping ``key`` and ``columns`` (all columns
+    when empty).  Copies of a record are identical in every column, so a
+    DISTINCT over the kept columns is exact; it runs as a hash aggregate
+    (``dropDuplicates`` would keep the other columns through ``first()``,
+    which forces a sort-based aggregate on strings), and projecting first
+    keeps the shuffle to the columns a report reads."""
+    if columns:
+        df = df.select(key, *[c for c in columns if c != key])
+    return df.distinct()
+
+
+def trip_counts(raw: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The typed ridership table: canonical labels, each record once.
+    ``columns`` limits the output to what a report needs."""
+    return once_per_record(label_trip_counts(raw), columns)
 
 
 def satisfaction_scores(raw: DataFrame) -> DataFrame:
