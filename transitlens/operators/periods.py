@@ -3,6 +3,8 @@ previous-period changes and two-period changes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,13 +47,20 @@ def baseline_gap(
     gap_name: str = "gap",
 ) -> DataFrame:
     """Each period's ``value`` beside the same keys' value in the base
-    period, and their difference.  Keys absent from the base period (or
-    NULL keys) drop out, as in an inner join."""
-    base_rows = totals.where(F.col(period) == F.lit(base)).select(
-        *keys, F.col(value).alias(base_name)
-    )
-    return totals.join(base_rows, on=keys, how="inner").withColumn(
-        gap_name, F.col(value) - F.col(base_name)
+    period, and their difference.  Keys with no base-period row (or NULL
+    keys) drop out, as in an inner join.
+
+    The base value comes from a window over the keys of the (small)
+    period totals, so the input is scanned once instead of once more for
+    the base slice."""
+    w = Window.partitionBy(*keys)
+    is_base = F.col(period) == F.lit(base)
+    return (
+        totals.withColumn("_base_rows", F.count(F.when(is_base, F.lit(1))).over(w))
+        .withColumn(base_name, F.max(F.when(is_base, F.col(value))).over(w))
+        .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.col("_base_rows") > 0))
+        .drop("_base_rows")
+        .withColumn(gap_name, F.col(value) - F.col(base_name))
     )
 
 

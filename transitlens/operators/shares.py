@@ -74,3 +74,35 @@ def subset_ratio(
             F.round(safe_ratio(F.col(part_name), F.col(total_name)), places),
         )
     )
+
+
+def share_of_kept(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    keep: Column,
+    *,
+    total_name: str = "total",
+    share_name: str = "share_pct",
+    places: int = 2,
+    whole_table: bool = True,
+) -> DataFrame:
+    """Sum of ``value`` over rows where ``keep`` holds, per ``keys`` having
+    such rows, and its percentage of either every row's total
+    (``whole_table``) or the kept rows' total.
+
+    One scan and one aggregation: each group carries both its kept sum and
+    its full sum, and the denominator is a global sum over that small
+    grouped result, which the plan computes once and broadcasts as a
+    single row."""
+    grouped = df.groupBy(*keys).agg(
+        F.sum(F.when(keep, F.col(value))).alias(total_name),
+        F.count(F.when(keep, F.lit(1))).alias("_kept_rows"),
+        F.sum(value).alias("_all_rows"),
+    )
+    base = grouped.agg(F.sum("_all_rows" if whole_table else total_name).alias("_denominator"))
+    return (
+        attach_total(grouped.where(F.col("_kept_rows") > 0), base)
+        .withColumn(share_name, percent_of(F.col(total_name), F.col("_denominator"), places))
+        .drop("_kept_rows", "_all_rows", "_denominator")
+    )

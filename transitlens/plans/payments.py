@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.functions.labels import CONTACTLESS_CARD
+from transitlens.functions.labels import CONTACTLESS_CARD, NAMED_CARDS, SERVICE_MODES
 from transitlens.operators import shares
 from transitlens.sources.typed import named_cards_only, service_modes_only
 
@@ -15,12 +15,13 @@ def card_type_share(trips: DataFrame, year: int | None = None, within_scope: boo
     By default over all years with the whole table (every mode) as the
     denominator; ``year`` restricts the rows, and ``within_scope`` divides
     by the kept rows' own total."""
-    kept = service_modes_only(trips)
+    keep = F.col("travel_mode").isin(list(SERVICE_MODES))
     if year is not None:
-        kept = kept.where(F.col("year") == year)
-    scope = kept if within_scope else trips
+        keep = keep & (F.col("year") == year)
     return (
-        shares.share_of_total(kept, ["card_type"], "trips", scope=scope, places=4, total_name="total_trips")
+        shares.share_of_kept(
+            trips, ["card_type"], "trips", keep, places=4, total_name="total_trips", whole_table=not within_scope
+        )
         .select("card_type", "total_trips", "share_pct")
         .orderBy(F.col("share_pct").desc())
     )
@@ -29,11 +30,9 @@ def card_type_share(trips: DataFrame, year: int | None = None, within_scope: boo
 def card_type_trend(trips: DataFrame) -> DataFrame:
     """Trips per year and named card for the service modes, as a share of
     every trip in the table."""
-    kept = named_cards_only(service_modes_only(trips))
+    keep = F.col("travel_mode").isin(list(SERVICE_MODES)) & F.col("card_type").isin(list(NAMED_CARDS))
     return (
-        shares.share_of_total(
-            kept, ["year", "card_type"], "trips", scope=trips, places=4, total_name="total_trips"
-        )
+        shares.share_of_kept(trips, ["year", "card_type"], "trips", keep, places=4, total_name="total_trips")
         .select("year", "card_type", "total_trips", "share_pct")
         .orderBy(F.col("year"), F.col("share_pct").desc())
     )

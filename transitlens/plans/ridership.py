@@ -38,10 +38,10 @@ def mode_share(trips: DataFrame, year: int = 2023, within_year: bool = False) ->
     """Trips per mode in ``year`` and each mode's share.  By default the
     denominator is every trip in the table, all years; ``within_year``
     divides by the year's own total instead."""
-    in_year = trips.where(F.col("year") == year)
-    scope = in_year if within_year else trips
     return (
-        shares.share_of_total(in_year, ["travel_mode"], "trips", scope=scope, places=2)
+        shares.share_of_kept(
+            trips, ["travel_mode"], "trips", F.col("year") == year, places=2, whole_table=not within_year
+        )
         .select(
             "travel_mode",
             millions(F.col("total"), 2).alias("trips_millions"),
