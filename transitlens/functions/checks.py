@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from transitlens.functions.labels import SERVICE_MODES, _col, canonical, in_vocabulary, strip
+from transitlens.operators.quality import first_failure
 
 WHOLE_COUNT = r"^[0-9]+(\.0+)?$"
 CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
@@ -33,13 +34,14 @@ def time_ok(travel_time: Column | str = "travel_time") -> Column:
     return F.coalesce(_col(travel_time).rlike(CLOCK_TIME), F.lit(False))
 
 
+def hourly_rules(mode="mode", trips="trips", travel_time="travel_time") -> list[tuple[str, Column]]:
+    """The checks in the order they are applied."""
+    return [(BAD_MODE, mode_ok(mode)), (BAD_COUNT, count_ok(trips)), (BAD_TIME, time_ok(travel_time))]
+
+
 def hourly_reason(mode="mode", trips="trips", travel_time="travel_time") -> Column:
     """The first failed check, or NULL when the row is valid."""
-    return (
-        F.when(~mode_ok(mode), F.lit(BAD_MODE))
-        .when(~count_ok(trips), F.lit(BAD_COUNT))
-        .when(~time_ok(travel_time), F.lit(BAD_TIME))
-    )
+    return first_failure(hourly_rules(mode, trips, travel_time))
 
 
 def whole_count(trips: Column | str = "trips") -> Column:

@@ -328,3 +328,11 @@ def run_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     from transitlens.plans import suite
 
     return suite.run_report_suite(spark, source_dir, sinks.run_folder(spark, "report_suite"))
+
+
+def station_share_of_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hourly.station_share_of_mode(hourly_split(spark, source_dir)[0])
+
+
+def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.delivery_lateness(trip_rows(spark, source_dir))

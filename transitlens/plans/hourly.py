@@ -65,3 +65,14 @@ def unpivot_hourly_grid(grid: DataFrame, modes: tuple[str, ...]) -> DataFrame:
     return unpivot_columns(
         grid, ["year", "month", "hour"], {m: m for m in modes}, "travel_mode", "passenger_count"
     ).select("year", "month", "hour", "travel_mode", F.col("passenger_count").cast("long"))
+
+
+def station_share_of_mode(accepted: DataFrame) -> DataFrame:
+    """Passengers per counting station, year and mode, and the station's
+    share of its year and mode's passengers (2 places): shows how much of
+    a mode's hourly picture rests on one station."""
+    per_station = accepted.groupBy("year", "travel_mode", "station_code").agg(
+        F.sum("passenger_count").alias("passengers")
+    )
+    total = F.sum("passengers").over(Window.partitionBy("year", "travel_mode"))
+    return per_station.withColumn("share_pct", percent_of(F.col("passengers"), total, 2))

@@ -35,3 +35,23 @@ def canonical_labels(raw: DataFrame) -> DataFrame:
     return counted.select(
         "column_name", "raw_value", canonical.alias("canonical"), known.alias("known"), "rows"
     )
+
+
+# A record counts as late when it arrives more than this many days after
+# the end of its month.
+LATE_AFTER_DAYS = 45
+
+
+def delivery_lateness(labelled: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per reporting unit and year: distinct records, records delivered more
+    than ``late_after_days`` after their month ended, and the largest delay
+    in days.  Records without a year or a known month have no delay.  Sizes
+    the lateness a streaming pipeline must absorb, per source."""
+    month_end = F.last_day(F.make_date(F.col("year"), F.col("month_num"), F.lit(1)))
+    delay = F.datediff(F.to_date("loaded_at"), month_end)
+    records = labelled.select("record_id", "reporting_unit", "year", "month_num", "loaded_at").distinct()
+    return records.withColumn("_delay", delay).groupBy("reporting_unit", "year").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_delay") > late_after_days, F.lit(1))).alias("late_records"),
+        F.max("_delay").alias("max_days_late"),
+    )

@@ -42,8 +42,10 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_csv_text(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """A headed CSV file, folder or glob with quoted commas and CRLF line
-    ends.  ``columns`` maps header text to column name; every column is
-    read as a string and renamed, unlisted columns (such as an index) drop."""
+    ends.  ``columns`` maps header text to column name (an empty header,
+    such as an unnamed index, is addressed as ``_c<position>``, Spark's name
+    for it); every column is read as a string and renamed, and unlisted
+    columns drop."""
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
