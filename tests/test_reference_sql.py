@@ -1,5 +1,6 @@
-"""Each report against its DuckDB statement on the same raw feeds, on the
-regular tables and on the copy with NULLs, repeats and odd spellings."""
+"""Each report and building block against its DuckDB statement on the same
+raw feeds, on the regular tables and on the copy with NULLs, repeats and
+odd spellings."""
 
 import os
 
@@ -7,20 +8,38 @@ import pytest
 
 from support import compare
 from transitlens import jobs
+from transitlens.plans import blocks
 from transitlens.plans.sql import statements
 
 SQL = statements()
-JOBS = sorted(n for n in SQL if hasattr(jobs, n))
+
+# Other names under which the loaders are known.
+ALIASES = {
+    "load_fares": jobs.load_fare_schedule,
+    "load_trips": jobs.load_trip_counts,
+    "load_satisfaction": jobs.load_satisfaction_scores,
+    "load_area_modes": jobs.load_area_mode_survey,
+    "load_areas": jobs.load_area_profiles,
+    "load_peak_hours": jobs.load_hourly_counts,
+    "load_holidays": jobs.load_holiday_calendar,
+}
+
+
+def resolve(name):
+    return ALIASES.get(name) or getattr(jobs, name, None) or getattr(blocks, name, None)
+
+
+NAMES = sorted(n for n in SQL if resolve(n) is not None)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", JOBS)
-def test_report_matches_sql(spark, data_root, scale, name):
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql(spark, data_root, scale, name):
     source = os.path.join(data_root, scale)
-    problems = compare(getattr(jobs, name)(spark, source), source, SQL[name])
+    problems = compare(resolve(name)(spark, source), source, SQL[name])
     assert not problems, "\n".join(problems)
 
 
-def test_every_statement_has_a_report():
-    stream_only = {n for n in SQL if n.startswith("stream_")} | {"upsert_monthly_totals", "unpivot_hourly_grid"}
-    assert set(SQL) - stream_only <= set(JOBS)
+def test_every_statement_has_a_job():
+    staged = {n for n in SQL if n.startswith("stream_")} | {"upsert_monthly_totals", "unpivot_hourly_grid", "read_typed_csv"}
+    assert set(SQL) - staged == set(NAMES)
