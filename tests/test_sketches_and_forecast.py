@@ -58,7 +58,7 @@ def test_forecast_matches_a_least_squares_fit(spark, data_root):
     trips = jobs.trips(spark, source)
     monthly = (typed.service_modes_only(trips).where("year is not null and month_num is not null")
                .groupBy("travel_mode", "year", "month_num").agg(F.sum("trips").alias("t")).toPandas())
-    target = trips.agg(F.max("year")).first()[0] + 1
+    target = int(monthly.year.max()) + 1
     for mode, part in monthly.groupby("travel_mode"):
         annual = part.groupby("year").agg(t=("t", "sum"), n=("t", "size"))
         complete = annual[(annual.n == 12) & (annual.t > 0)].sort_index().tail(3)

@@ -27,7 +27,7 @@ def monthly_history(trips: DataFrame) -> DataFrame:
 
 def ridership_forecast(trips: DataFrame, history_years: int = 3, target_year: int | None = None) -> DataFrame:
     """Forecast of each month's trips per service mode for the year after
-    the last year in the table (or ``target_year``).
+    the last year of the history (or ``target_year``).
 
     Columns: travel_mode, year, month, month_num, forecast_trips,
     annual_forecast, seasonal_index, history_years."""
@@ -54,7 +54,7 @@ def ridership_forecast(trips: DataFrame, history_years: int = 3, target_year: in
         .agg(F.avg(F.col("trips") / F.col("annual")).alias("seasonal_index"))
     )
     if target_year is None:
-        target = trips.agg((F.max("year") + 1).alias("year"))
+        target = history.agg((F.max("year") + 1).alias("year"))
     else:
         target = trips.sparkSession.range(1).select(F.lit(target_year).alias("year"))
     # One trend per mode; a single year of history gives a flat trend.
