@@ -19,6 +19,8 @@ TRIP_SCHEMA = (
 
 @pytest.fixture()
 def trips(spark):
+    # Made-up ridership records: a repeated delivery, a NULL year, NULL
+    # trips and labels in odd case and padding.
     rows = [
         (1, 2019, "January", "Bus", "Adult", 1_000_000.0, "U1", TS),
         (1, 2019, "January", "Bus", "Adult", 1_000_000.0, "U1", TS),  # delivered twice
@@ -119,8 +121,12 @@ SURVEY_SCHEMA = (
 )
 
 
+def _dec(v):
+    return None if v is None else Decimal(str(v))
+
+
 def survey_row(rid, year, name, mode, share, km=None, mins=None, trips=None, dist=None):
-    d = lambda v: None if v is None else Decimal(str(v))
+    d = _dec
     return (rid, year, 1, name, mode, trips, None, d(share), dist, None, d(km), d(mins))
 
 

@@ -24,6 +24,7 @@ from transitlens.functions import bands
 from transitlens.functions.labels import CONTACTLESS_CARD
 from transitlens.functions.numeric import millions, safe_ratio
 from transitlens.sources.typed import label_trip_counts, named_cards_only, service_modes_only
+from transitlens.streaming.versions import version_path
 
 DEDUP_WINDOW = "1 day"
 
@@ -70,12 +71,13 @@ def ingest_trip_counts(
 
 
 def _snapshot_writer(result: DataFrame, path: str, checkpoint: str):
-    """Complete-mode output: each batch replaces the snapshot at ``path``
-    with the full current result.  A replayed batch writes the same
-    snapshot again, so the sink is idempotent."""
+    """Complete-mode output: each batch writes the full current result as a
+    new version of the table at ``path`` (read it with
+    :func:`transitlens.streaming.versions.latest`).  A replayed batch
+    rewrites its own version, so the sink is idempotent."""
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(version_path(path, batch_id))
 
     return (
         result.writeStream.outputMode("complete")

@@ -8,8 +8,8 @@ Replacing by key makes a replayed batch harmless, and record ids already
 merged are filtered by the stream's deduplication before they reach the
 totals.
 
-Each merge writes a new version of the table under ``version=<batch id>``;
-readers take the highest version.  Nothing older is deleted.
+Each merge writes a new version of the table (``streaming.versions``);
+readers take the highest version with :func:`latest`.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transitlens.streaming.ridership import distinct_records
+from transitlens.streaming.versions import latest, version_path, versions_before
 
 KEYS = ["year", "month", "travel_mode", "card_type"]
-VERSION = "version"
 
 
 def monthly_totals(records: DataFrame) -> DataFrame:
@@ -34,14 +34,6 @@ def monthly_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def versions_before(spark: SparkSession, table: str, version: int) -> DataFrame:
-    """The newest version of the table older than ``version``, found with a
-    join on the version column's maximum rather than a driver-side lookup."""
-    stored = spark.read.parquet(table).where(F.col(VERSION) < version)
-    newest = stored.agg(F.max(VERSION).alias("_newest"))
-    return stored.join(F.broadcast(newest), F.col(VERSION) == F.col("_newest")).drop(VERSION, "_newest")
-
-
 def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``current`` with the rows of every key in ``updates`` replaced.
     Keys compare NULL-safe, so a NULL year or month is a key like any other."""
@@ -51,11 +43,6 @@ def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     return kept.unionByName(updates.select(*current.columns))
 
 
-def latest(spark: SparkSession, table: str) -> DataFrame:
-    """The current totals: the highest version written."""
-    return versions_before(spark, table, 2**62)
-
-
 def upsert_monthly_totals(
     raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -68,7 +55,7 @@ def upsert_monthly_totals(
             merged = updates
         else:
             merged = merge_by_key(versions_before(spark, table, batch_id), updates, KEYS)
-        merged.write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id}")
+        merged.write.mode("overwrite").parquet(version_path(table, batch_id))
 
     writer = (
         monthly_totals(distinct_records(raw_stream))
