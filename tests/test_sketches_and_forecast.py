@@ -46,13 +46,17 @@ def test_forecast_recovers_a_known_trend_and_season(spark):
                          "Bus", "Adult", float(annual * weights[m]), "U1", None))
     raw = spark.createDataFrame(rows, "record_id long, year int, month string, travel_mode string, card_type string, "
                                       "trips double, reporting_unit string, loaded_at timestamp")
-    got = {r.month_num: r for r in ridership_forecast(typed.trip_counts(raw)).collect()}
+    trips = typed.trip_counts(raw)
+    got = {r.month_num: r for r in ridership_forecast(trips, damping=1.0).collect()}
     assert len(got) == 12 and all(r.year == 2024 for r in got.values())
     for m, r in got.items():
         assert abs(r.forecast_trips - 4800.0 * weights[m - 1]) < 1e-6
+    # the default damping moves half-way along the trend from 3600
+    damped = ridership_forecast(trips).first()
+    assert abs(damped.annual_forecast - 4200.0) < 1e-6
 
 
-def test_forecast_matches_a_least_squares_fit(spark, data_root):
+def test_forecast_matches_a_brute_force_damped_trend(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     got = jobs.ridership_forecast(spark, source)
     trips = jobs.trips(spark, source)
@@ -61,10 +65,27 @@ def test_forecast_matches_a_least_squares_fit(spark, data_root):
     target = int(monthly.year.max()) + 1
     for mode, part in monthly.groupby("travel_mode"):
         annual = part.groupby("year").agg(t=("t", "sum"), n=("t", "size"))
-        complete = annual[(annual.n == 12) & (annual.t > 0)].sort_index().tail(3)
+        complete = annual[(annual.n == 12) & (annual.t > 0)].sort_index().tail(2)
         if len(complete) < 2:
             continue
-        slope, intercept = np.polyfit(complete.index.values.astype(float), complete.t.values, 1)
-        level = max(intercept + slope * target, 0.0)
+        slope, _ = np.polyfit(complete.index.values.astype(float), complete.t.values, 1)
+        level = max(complete.t.iloc[-1] + 0.5 * slope * (target - complete.index[-1]), 0.0)
         mine = got.where(F.col("travel_mode") == mode).agg(F.first("annual_forecast")).first()[0]
         assert abs(mine - level) <= 1e-6 * max(1.0, abs(level))
+
+
+def test_backtest_is_exact_on_a_known_series_and_bounded_on_real_history(spark, data_root):
+    from transitlens.plans.forecast import forecast_backtest
+
+    weights = [m / 78.0 for m in range(1, 13)]
+    names = ["January", "February", "March", "April", "May", "June", "July", "August",
+             "September", "October", "November", "December"]
+    # Made-up history growing by 1200 trips a year with a fixed seasonal pattern.
+    rows = [(y * 100 + m, y, names[m], "Train", "Adult", float(1200.0 * (y - 2019) * weights[m]), "U1", None)
+            for y in range(2020, 2025) for m in range(12)]
+    raw = spark.createDataFrame(rows, "record_id long, year int, month string, travel_mode string, card_type string, "
+                                      "trips double, reporting_unit string, loaded_at timestamp")
+    errors = [r.abs_pct_error for r in forecast_backtest(typed.trip_counts(raw), 2024, damping=1.0).collect()]
+    assert len(errors) == 12 and max(errors) < 1e-9
+    real = jobs.forecast_backtest(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert real and all(r.abs_pct_error is None or r.abs_pct_error >= 0 for r in real)

@@ -336,3 +336,9 @@ def station_share_of_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.delivery_lateness(trip_rows(spark, source_dir))
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast accuracy on the last complete year of the history."""
+    t = trips(spark, source_dir, BY_MONTH_NUMBER)
+    return forecast.forecast_backtest(t, 2024)

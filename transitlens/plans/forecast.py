@@ -1,9 +1,13 @@
 """Next year's monthly trips per mode from the ridership history.
 
-Model: a linear trend fitted to each mode's annual totals over its most
-recent complete years (all twelve months reported), times a seasonal index
-(the month's average share of its year over the same years).  Everything is
-built from aggregates, so the fit is as distributed as the totals it reads.
+Model: a damped linear trend on each mode's annual totals over its most
+recent complete years (all twelve months reported) - the last complete
+year's total moved ``damping`` of the way along the fitted slope - times a
+seasonal index (each month's average share of its year over recent
+complete years).  Held-out years chose the defaults: a two-year trend
+halved beats both the flat last year and the full linear trend around the
+pandemic years.  Everything is built from aggregates, so the fit is as
+distributed as the totals it reads.
 """
 
 from __future__ import annotations
@@ -25,31 +29,42 @@ def monthly_history(trips: DataFrame) -> DataFrame:
     )
 
 
-def ridership_forecast(trips: DataFrame, history_years: int = 3, target_year: int | None = None) -> DataFrame:
+def ridership_forecast(
+    trips: DataFrame,
+    trend_years: int = 2,
+    target_year: int | None = None,
+    damping: float = 0.5,
+    season_years: int = 3,
+) -> DataFrame:
     """Forecast of each month's trips per service mode for the year after
     the last year of the history (or ``target_year``).
 
     Columns: travel_mode, year, month, month_num, forecast_trips,
-    annual_forecast, seasonal_index, history_years."""
+    annual_forecast, seasonal_index, history_years (complete years in the
+    trend fit)."""
     history = monthly_history(trips)
     annual = history.groupBy("travel_mode", "year").agg(
         F.sum("trips").alias("annual"), F.count(F.lit(1)).alias("months")
     )
     recent = Window.partitionBy("travel_mode").orderBy(F.col("year").desc())
-    complete = (
+    ranked = (
         annual.where((F.col("months") == 12) & (F.col("annual") > 0))
         .withColumn("_rank", F.row_number().over(recent))
-        .where(F.col("_rank") <= history_years)
-        .drop("_rank", "months")
+        .drop("months")
     )
-    trend = complete.groupBy("travel_mode").agg(
-        F.regr_slope("annual", "year").alias("_slope"),
-        F.regr_intercept("annual", "year").alias("_intercept"),
-        F.avg("annual").alias("_mean"),
-        F.count(F.lit(1)).alias("history_years"),
+    trend = (
+        ranked.where(F.col("_rank") <= trend_years)
+        .groupBy("travel_mode")
+        .agg(
+            F.regr_slope("annual", "year").alias("_slope"),
+            F.max("year").alias("_last_year"),
+            F.max_by("annual", "year").alias("_last_annual"),
+            F.count(F.lit(1)).alias("history_years"),
+        )
     )
+    season_rows = ranked.where(F.col("_rank") <= season_years).drop("_rank")
     seasonal = (
-        history.join(complete, on=["travel_mode", "year"], how="inner")
+        history.join(season_rows, on=["travel_mode", "year"], how="inner")
         .groupBy("travel_mode", "month_num")
         .agg(F.avg(F.col("trips") / F.col("annual")).alias("seasonal_index"))
     )
@@ -57,9 +72,9 @@ def ridership_forecast(trips: DataFrame, history_years: int = 3, target_year: in
         target = history.agg((F.max("year") + 1).alias("year"))
     else:
         target = trips.sparkSession.range(1).select(F.lit(target_year).alias("year"))
-    # One trend per mode; a single year of history gives a flat trend.
-    level = F.coalesce(
-        F.col("_intercept") + F.col("_slope") * F.col("year"), F.col("_mean")
+    # A single complete year has no slope: the forecast stays at its level.
+    level = F.col("_last_annual") + F.lit(damping) * F.coalesce(F.col("_slope"), F.lit(0.0)) * (
+        F.col("year") - F.col("_last_year")
     )
     names = F.array(*[F.lit(m) for m in MONTH_NAMES])
     return (
@@ -77,3 +92,27 @@ def ridership_forecast(trips: DataFrame, history_years: int = 3, target_year: in
             "history_years",
         )
     )
+
+
+def forecast_backtest(trips: DataFrame, holdout_year: int, **model) -> DataFrame:
+    """Held-out accuracy: forecast ``holdout_year`` from the years before
+    it and set the forecast beside the months actually recorded.
+
+    Columns: travel_mode, month_num, forecast_trips, actual_trips,
+    abs_pct_error (100 × |forecast − actual| / actual, NULL for an actual
+    of 0)."""
+    before = trips.where(F.col("year") < holdout_year)
+    predicted = ridership_forecast(before, target_year=holdout_year, **model)
+    actual = (
+        monthly_history(trips)
+        .where(F.col("year") == holdout_year)
+        .select("travel_mode", "month_num", F.col("trips").alias("actual_trips"))
+    )
+    return predicted.join(actual, on=["travel_mode", "month_num"], how="inner").select(
+        "travel_mode",
+        "month_num",
+        "forecast_trips",
+        "actual_trips",
+        (F.abs(F.col("forecast_trips") - F.col("actual_trips")) * 100
+         / F.when(F.col("actual_trips") != 0, F.col("actual_trips"))).alias("abs_pct_error"),
+    )
