@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitlens.functions.labels import _col
+from transitlens.functions.labels import as_column
 
 # Pandemic eras by year: (first year, last year or None for open-ended, label).
 ERAS = ((2019, 2021, "COVID"), (2022, 2023, "Recovery"), (2024, None, "Post-COVID"))
@@ -54,7 +54,7 @@ VERDICT_DEFAULT = "unnotice"
 
 def threshold_band(value: Column | str, cuts, default: str) -> Column:
     """Labels ``value`` by the first inclusive lower bound it reaches."""
-    v = _col(value)
+    v = as_column(value)
     expr = None
     for bound, label in cuts:
         cond = v >= F.lit(bound)
@@ -63,7 +63,7 @@ def threshold_band(value: Column | str, cuts, default: str) -> Column:
 
 
 def era(year: Column | str = "year", eras=ERAS, default: str = ERA_DEFAULT) -> Column:
-    y = _col(year)
+    y = as_column(year)
     expr = None
     for lo, hi, label in eras:
         cond = y >= lo if hi is None else y.between(lo, hi)
@@ -72,7 +72,7 @@ def era(year: Column | str = "year", eras=ERAS, default: str = ERA_DEFAULT) -> C
 
 
 def season(month_name: Column | str = "month", seasons=SEASONS, default: str = SEASON_DEFAULT) -> Column:
-    m = _col(month_name)
+    m = as_column(month_name)
     expr = None
     for months, label in seasons:
         cond = m.isin(list(months))
@@ -89,13 +89,13 @@ def usage_band(share: Column | str) -> Column:
 
 
 def recovery(gap: Column | str) -> Column:
-    g = _col(gap)
+    g = as_column(gap)
     return F.when(g == 0, RECOVERY_FLAT).when(g > 0, RECOVERY_UP).otherwise(RECOVERY_DEFAULT)
 
 
 def direction(change: Column | str) -> Column:
     """Label of an unrounded relative change (0.5 means +50%)."""
-    c = _col(change)
+    c = as_column(change)
     return (
         F.when(c >= 0.5, DIRECTION_DOUBLING)
         .when(c < 0, DIRECTION_DIPPING)
@@ -107,7 +107,7 @@ def direction(change: Column | str) -> Column:
 def verdict(penalty: Column | str, transit_share: Column | str) -> Column:
     """Transit against car from the unrounded time penalty (minutes) and the
     transit mode share (0-100)."""
-    p, s = _col(penalty), _col(transit_share)
+    p, s = as_column(penalty), as_column(transit_share)
     return (
         F.when(p < 0, VERDICT_PT_FASTER)
         .when((p >= 10) & (s > 10), VERDICT_STILL_PT)

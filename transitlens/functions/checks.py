@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitlens.functions.labels import SERVICE_MODES, _col, canonical, in_vocabulary, strip
+from transitlens.functions.labels import SERVICE_MODES, as_column, canonical, in_vocabulary, strip
 from transitlens.operators.quality import first_failure
 
 WHOLE_COUNT = r"^[0-9]+(\.0+)?$"
@@ -31,7 +31,7 @@ def count_ok(trips: Column | str = "trips") -> Column:
 
 
 def time_ok(travel_time: Column | str = "travel_time") -> Column:
-    return F.coalesce(_col(travel_time).rlike(CLOCK_TIME), F.lit(False))
+    return F.coalesce(as_column(travel_time).rlike(CLOCK_TIME), F.lit(False))
 
 
 def hourly_rules(mode="mode", trips="trips", travel_time="travel_time") -> list[tuple[str, Column]]:
@@ -50,7 +50,7 @@ def whole_count(trips: Column | str = "trips") -> Column:
 
 
 def second_of_day(travel_time: Column | str = "travel_time") -> Column:
-    parts = F.split(_col(travel_time), ":")
+    parts = F.split(as_column(travel_time), ":")
     return (
         parts.getItem(0).try_cast("int") * 3600
         + parts.getItem(1).try_cast("int") * 60
@@ -59,7 +59,7 @@ def second_of_day(travel_time: Column | str = "travel_time") -> Column:
 
 
 def hour_of(travel_time: Column | str = "travel_time") -> Column:
-    return F.split(_col(travel_time), ":").getItem(0).try_cast("int")
+    return F.split(as_column(travel_time), ":").getItem(0).try_cast("int")
 
 
 def service_mode(mode: Column | str = "mode") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitlens.functions.labels import _col, strip
+from transitlens.functions.labels import as_column, strip
 
 DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -19,5 +19,5 @@ def parse_day_first(text: Column | str) -> Column:
 
 def clean_name(text: Column | str) -> Column:
     """White space (CR included) removed from both ends; empty becomes NULL."""
-    t = strip(_col(text))
+    t = strip(as_column(text))
     return F.when(F.length(t) > 0, t)

@@ -68,13 +68,14 @@ SURVEY_CAR = "vehicle driver"
 _WHITESPACE = " \t\n\r\f\u000b"
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip(c: Column | str) -> Column:
     """Removes white space (spaces, tabs, CR, LF) from both ends."""
-    return F.trim(_col(c), F.lit(_WHITESPACE))
+    return F.trim(as_column(c), F.lit(_WHITESPACE))
 
 
 def folded(c: Column | str) -> Column:

@@ -11,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitlens.functions.labels import _col
+from transitlens.functions.labels import as_column
 
 
 def round_half_up(c: Column | str, places: int) -> Column:
     """Rounds half away from zero (Spark's ``round``)."""
-    return F.round(_col(c), places)
+    return F.round(as_column(c), places)
 
 
 def to_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Rounds half away from zero to ``scale`` places and stores as decimal."""
-    return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")
+    return F.round(as_column(c), scale).cast(f"decimal({precision},{scale})")
 
 
 def scaled_units(c: Column | str, scale: int = 2) -> Column:
     """Decimal amount as a whole number of 10^-scale units (cents for 2)."""
-    return (_col(c) * F.lit(10**scale)).cast("long")
+    return (as_column(c) * F.lit(10**scale)).cast("long")
 
 
 def div_floor(n: Column, d: Column) -> Column:
@@ -77,5 +77,5 @@ def percent_of(part: Column, whole: Column, places: int) -> Column:
 def exact_mean(c: Column | str) -> Column:
     """Mean of a decimal column as a double: the exact decimal sum divided
     by the count (``avg`` on decimals stops at the input scale + 4)."""
-    col = _col(c)
+    col = as_column(c)
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.functions.labels import SERVICE_MODES
 from transitlens.plans import fares as fare_plans
 from transitlens.plans import forecast, holidays, hourly, payments, quality, regions, ridership, satisfaction
 from transitlens.sources import raw as R
@@ -321,8 +320,6 @@ def holiday_adjusted_seasonality(spark: SparkSession, source_dir: str) -> DataFr
     return holidays.holiday_adjusted_seasonality(trips(spark, source_dir, BY_MONTH), holiday_rows(spark, source_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SERVICE_MODES"]
-
 
 def run_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     from transitlens.plans import suite

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions import bands
-from transitlens.functions.labels import MONTH_NAMES
 from transitlens.functions.numeric import millions, safe_ratio
 from transitlens.operators import periods, shares
 from transitlens.operators.sketches import approx_distinct
@@ -184,6 +183,3 @@ def approx_units_per_mode(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
     )
 
-
-def month_names_only(df, column: str = "month"):
-    return df.where(F.col(column).isin(list(MONTH_NAMES)))

@@ -9,19 +9,19 @@ merged are filtered by the stream's deduplication before they reach the
 totals.
 
 Each merge writes a new version of the table (``streaming.versions``);
-readers take the highest version with :func:`latest`.
+readers take the highest version with ``versions.latest``.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transitlens.streaming.ridership import distinct_records
-from transitlens.streaming.versions import latest, version_path, versions_before
+from transitlens.streaming.versions import version_path, versions_before
 
 KEYS = ["year", "month", "travel_mode", "card_type"]
 
