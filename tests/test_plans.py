@@ -37,3 +37,18 @@ def test_side_by_side_comparison_shuffles_once(spark, data_root):
 def test_two_period_change_scans_once(spark, data_root):
     text = plan(jobs.area_share_change(spark, os.path.join(data_root, "sf0.001")))
     assert text.count("FileScan parquet") == 1
+
+
+def test_aggregates_combine_before_their_shuffle(spark, data_root):
+    # Partial aggregation ahead of each hash exchange keeps a hot key (one
+    # reporting unit, one mode) from concentrating rows in one task.
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("reporting_unit_annual_trips", "annual_ridership", "approx_units_per_mode", "approx_hourly_quantiles"):
+        df = getattr(jobs, name)(spark, source)
+        text = df._jdf.queryExecution().executedPlan().toString()
+        lines = [ln.strip(" :+-") for ln in text.splitlines()]
+        exchanges = [i for i, ln in enumerate(lines) if ln.startswith("Exchange hashpartitioning")]
+        assert exchanges, name
+        for i in exchanges:
+            below = lines[i + 1]
+            assert "partial_" in below or "HashAggregate" in below or "ObjectHashAggregate" in below, (name, below)
