@@ -41,5 +41,4 @@ def test_matches_sql(spark, data_root, scale, name):
 
 
 def test_every_statement_has_a_job():
-    staged = {n for n in SQL if n.startswith("stream_")} | {"upsert_monthly_totals", "unpivot_hourly_grid", "read_typed_csv"}
-    assert set(SQL) - staged == set(NAMES)
+    assert set(SQL) == set(NAMES)

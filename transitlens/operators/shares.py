@@ -14,9 +14,11 @@ def grand_total(df: DataFrame, value: str, name: str = "grand_total") -> DataFra
 
 
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Adds the columns of a one-row frame to every row.  The one-row side
-    is a global aggregate, so broadcasting it is always safe."""
-    return df.crossJoin(F.broadcast(total))
+    """Adds the columns of a one-row frame (a global aggregate) to every
+    row as scalar subqueries: Spark computes the aggregate once, merges the
+    columns into one subquery and substitutes the values, so no join or
+    shuffle touches ``df``."""
+    return df.withColumns({c: total.select(c).scalar() for c in total.columns})
 
 
 def share_of_total(

@@ -69,9 +69,9 @@ def ridership_forecast(
         .agg(F.avg(F.col("trips") / F.col("annual")).alias("seasonal_index"))
     )
     if target_year is None:
-        target = history.agg((F.max("year") + 1).alias("year"))
+        target = history.agg(F.max("year") + 1).scalar()
     else:
-        target = trips.sparkSession.range(1).select(F.lit(target_year).alias("year"))
+        target = F.lit(target_year)
     # A single complete year has no slope: the forecast stays at its level.
     level = F.col("_last_annual") + F.lit(damping) * F.coalesce(F.col("_slope"), F.lit(0.0)) * (
         F.col("year") - F.col("_last_year")
@@ -79,7 +79,7 @@ def ridership_forecast(
     names = F.array(*[F.lit(m) for m in MONTH_NAMES])
     return (
         seasonal.join(trend, on="travel_mode", how="inner")
-        .crossJoin(F.broadcast(target))
+        .withColumn("year", target)
         .withColumn("annual_forecast", F.greatest(level, F.lit(0.0)))
         .select(
             "travel_mode",

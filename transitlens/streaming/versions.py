@@ -19,11 +19,12 @@ def version_path(table: str, version: int) -> str:
 
 
 def versions_before(spark: SparkSession, table: str, version: int) -> DataFrame:
-    """The newest version older than ``version``, chosen by a join on the
-    version column's maximum rather than a driver-side lookup."""
+    """The newest version older than ``version``, chosen by a scalar
+    subquery on the version column's maximum rather than a driver-side
+    lookup; the version is a partition column, so only its folder is read."""
     stored = spark.read.parquet(table).where(F.col(VERSION) < version)
-    newest = stored.agg(F.max(VERSION).alias("_newest"))
-    return stored.join(F.broadcast(newest), F.col(VERSION) == F.col("_newest")).drop(VERSION, "_newest")
+    newest = stored.agg(F.max(VERSION)).scalar()
+    return stored.where(F.col(VERSION) == newest).drop(VERSION)
 
 
 def latest(spark: SparkSession, table: str) -> DataFrame:
