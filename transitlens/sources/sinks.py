@@ -31,7 +31,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Writes ``df`` as Parquet, replacing what ``path`` held."""
+    """Writes ``df`` as Parquet, replacing what ``path`` held.
+
+    A partitioned table is rebalanced on its partition columns first:
+    adaptive execution gathers each value's rows and splits a large value
+    into tasks of the advisory partition size, so a year is written as a few
+    full-size files rather than one small file from every upstream task."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
