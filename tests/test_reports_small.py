@@ -161,6 +161,48 @@ def test_transit_against_car(spark):
     assert b.pt_avg_km is None and b.car_speed_kmh is None and b.verdict == "unnotice"
 
 
+def test_transit_speed_trend_starts_at_first_year_with_a_speed(spark):
+    rows = [
+        survey_row(1, 2019, "Alpha", "public transport", 10, km=10, mins=0),  # no speed: zero minutes
+        survey_row(2, 2020, "Alpha ", "Public Transport", 11, km=10, mins=40),
+        survey_row(3, 2021, "Alpha", "public transport", 12, km=9, mins=27),
+        survey_row(4, 2021, "Alpha", "public transport", 12, km=8, mins=30),  # repeated cell: largest of each
+        survey_row(5, 2021, "Alpha", "public transport*", 12, km=50, mins=10),  # starred: not counted
+        survey_row(6, 2020, "Beta", "vehicle driver", 70, km=12, mins=24),
+        survey_row(7, 2022, "Gamma", "public transport", 5, km=7, mins=None),
+    ]
+    survey = typed.area_mode_survey(spark.createDataFrame(rows, SURVEY_SCHEMA))
+    got = {(r.lga_name, r.year): r for r in regions.area_transit_speed_trend(survey).collect()}
+    assert set(got) == {("Alpha", 2019), ("Alpha", 2020), ("Alpha", 2021), ("Gamma", 2022)}
+    assert got[("Alpha", 2019)].speed_kmh is None and got[("Alpha", 2019)].speed_change_kmh is None
+    assert got[("Alpha", 2020)].speed_kmh == 15.0 and got[("Alpha", 2020)].first_year == 2020
+    # 2021: 9 km in 30 minutes (largest distance and largest time) is 18.0 km/h.
+    a21 = got[("Alpha", 2021)]
+    assert (a21.speed_kmh, a21.first_speed_kmh, a21.speed_change_kmh) == (18.0, 15.0, 3.0)
+    assert got[("Gamma", 2022)].first_year is None
+
+
+def test_satisfaction_beside_ridership(spark, trips):
+    rows = [
+        (1, 2019, "Bus", "Overall", "q1", "% satisfied", 0.91),
+        (2, 2019, "BUS ", "overall", "q1", "% satisfied", 0.80),
+        (3, 2020, "Train", "Overall", "q2", "% satisfied", 0.70),
+        (4, 2020, "Train", "Comfort", "q3", "% satisfied", 0.10),
+        (5, 2016, "Ferry", "Overall", "q4", "% satisfied", None),
+    ]
+    scores = typed.satisfaction_scores(spark.createDataFrame(
+        rows, "row_id long, year int, travel_mode string, service_driver string, service_attribute string, metric string, score double"))
+    got = {(r.year, r.travel_mode): r for r in satisfaction.satisfaction_vs_ridership(scores, trips).collect()}
+    assert set(got) == {(2019, "Bus"), (2020, "Train"), (2016, "Ferry")}
+    bus = got[(2019, "Bus")]
+    assert (bus.questions, bus.avg_score, bus.trips, bus.prev_trips) == (2, 0.86, 1_000_000.0, None)
+    # Train 2020 has only a NULL count, so its sum is NULL against 3 million in 2019.
+    train = got[(2020, "Train")]
+    assert (train.trips, train.prev_trips, train.trips_change_ratio) == (None, 3_000_000.0, None)
+    ferry = got[(2016, "Ferry")]
+    assert ferry.trips is None and ferry.performance == "CRITICAL GAP"
+
+
 FARE_SCHEMA = (
     "row_id long, year int, card_type string, travel_mode string, distance_band string, fare_nominal double, "
     "cpi double, fare_real double, weekday_cap double, weekly_cap double"

@@ -218,6 +218,10 @@ def satisfaction_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return satisfaction.satisfaction_trend(scores(spark, source_dir))
 
 
+def satisfaction_vs_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
+    return satisfaction.satisfaction_vs_ridership(scores(spark, source_dir), trips(spark, source_dir, BY_MODE))
+
+
 # Regions -------------------------------------------------------------------
 
 def area_usage_bands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,6 +248,10 @@ def transit_vs_car_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return regions.transit_vs_car_by_year(survey(spark, source_dir))
 
 
+def area_transit_speed_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return regions.area_transit_speed_trend(survey(spark, source_dir))
+
+
 def commute_time_and_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     return regions.commute_time_and_cost(survey(spark, source_dir), fare_rows(spark, source_dir))
 
