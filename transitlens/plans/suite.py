@@ -6,10 +6,16 @@ from pruned, year-partitioned Parquet.  Each report is written to its own
 folder with overwrite, so a rerun replaces it and a failed write publishes
 no data files.  The returned frame counts the rows each written report
 holds.
+
+The tables, and then the reports, are independent jobs; a few driver
+threads submit them together, so the short final stages of one job overlap
+the scans of the next instead of leaving executors idle between jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,27 +47,38 @@ REPORTS = (
 )
 
 
-def load_tables(spark: SparkSession, source_dir: str, output: str) -> dict[str, DataFrame]:
+def _concurrently(jobs: dict[str, Callable[[], object]], threads: int) -> dict[str, object]:
+    """Runs independent Spark actions from ``threads`` driver threads and
+    returns their results by name; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def load_tables(spark: SparkSession, source_dir: str, output: str, threads: int = 4) -> dict[str, DataFrame]:
     """Types every feed and writes it under ``output/tables``."""
     root = f"{output}/tables"
 
     def load(name, df, partition_by=("year",)):
-        return sinks.save_and_register(spark, df, f"{root}/{name}", name, partition_by)
+        return lambda: sinks.save_and_register(spark, df, f"{root}/{name}", name, partition_by)
 
     def feed(name):
         return R.read_feed(spark, source_dir, name)
 
-    return {
-        "trips": load("trip_counts", typed.trip_counts(feed(R.TRIP_COUNTS))),
-        "scores": load("satisfaction_scores", typed.satisfaction_scores(feed(R.SATISFACTION_SCORES))),
-        "survey": load("area_mode_survey", typed.area_mode_survey(feed(R.AREA_MODE_SURVEY))),
-        "areas": load("area_profile", typed.area_profile(feed(R.AREA_PROFILE)), ()),
-        "fares": load("fare_schedule", typed.fare_schedule(feed(R.FARE_SCHEDULE))),
-        "fare_labels": load(
-            "fare_schedule_trimmed", typed.fare_schedule(feed(R.FARE_SCHEDULE), canonical_labels=False)
-        ),
-        "holidays": load("holiday_calendar", typed.holiday_calendar(feed(R.HOLIDAY_CALENDAR)), ()),
-    }
+    return _concurrently(
+        {
+            "trips": load("trip_counts", typed.trip_counts(feed(R.TRIP_COUNTS))),
+            "scores": load("satisfaction_scores", typed.satisfaction_scores(feed(R.SATISFACTION_SCORES))),
+            "survey": load("area_mode_survey", typed.area_mode_survey(feed(R.AREA_MODE_SURVEY))),
+            "areas": load("area_profile", typed.area_profile(feed(R.AREA_PROFILE)), ()),
+            "fares": load("fare_schedule", typed.fare_schedule(feed(R.FARE_SCHEDULE))),
+            "fare_labels": load(
+                "fare_schedule_trimmed", typed.fare_schedule(feed(R.FARE_SCHEDULE), canonical_labels=False)
+            ),
+            "holidays": load("holiday_calendar", typed.holiday_calendar(feed(R.HOLIDAY_CALENDAR)), ()),
+        },
+        threads,
+    )
 
 
 def build_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -87,17 +104,20 @@ def build_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def run_report_suite(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+def run_report_suite(spark: SparkSession, source_dir: str, output: str, threads: int = 4) -> DataFrame:
     """Loads the feeds, writes the eighteen reports under
-    ``output/reports/<name>`` and returns (report, rows) per report."""
-    reports = build_reports(load_tables(spark, source_dir, output))
-    counts = []
-    for name in REPORTS:
-        path = f"{output}/reports/{name}"
-        sinks.save_table(reports[name], path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("report"), "rows"
-            )
-        )
+    ``output/reports/<name>`` (``threads`` jobs at a time) and returns
+    (report, rows) per report."""
+    reports = build_reports(load_tables(spark, source_dir, output, threads))
+
+    def write(name):
+        return lambda: sinks.save_table(reports[name], f"{output}/reports/{name}")
+
+    _concurrently({name: write(name) for name in REPORTS}, threads)
+    counts = [
+        spark.read.parquet(f"{output}/reports/{name}")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("report"), "rows")
+        for name in REPORTS
+    ]
     return reduce(DataFrame.unionByName, counts)
