@@ -52,3 +52,29 @@ def test_aggregates_combine_before_their_shuffle(spark, data_root):
         for i in exchanges:
             below = lines[i + 1]
             assert "partial_" in below or "HashAggregate" in below or "ObjectHashAggregate" in below, (name, below)
+
+
+REPORTS_READING_FEEDS = (
+    "mode_share", "mode_share_within_year", "card_type_share", "card_type_share_in_year", "card_type_trend",
+    "deflate_fares", "real_fare_trend", "ridership_forecast", "forecast_backtest", "commute_time_and_cost",
+    "holiday_adjusted_seasonality", "area_commute_profile", "satisfaction_vs_ridership",
+    "area_transit_speed_trend", "card_type_recovery", "ridership_recovery",
+)
+
+
+def test_no_report_pairs_every_row_with_every_other(spark, data_root):
+    # Grand totals and base-year indexes are scalar subqueries, never a
+    # cartesian product or a nested-loop join.
+    source = os.path.join(data_root, "sf0.001")
+    for name in REPORTS_READING_FEEDS:
+        text = plan(getattr(jobs, name)(spark, source))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
+
+
+def test_partitioned_tables_are_rebalanced_before_writing(spark, data_root, tmp_path):
+    trips = jobs.trips(spark, os.path.join(data_root, "sf0.01"))
+    sinks.save_table(trips, str(tmp_path / "t"), ("year",))
+    years = {p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("year=")}
+    files = list((tmp_path / "t").glob("year=*/*.parquet"))
+    # One file per year at this size, rather than one per upstream task and year.
+    assert len(files) <= len(years) + 1
