@@ -229,3 +229,21 @@ def test_fare_reports(spark):
     assert whole["Bus"] == 5
     caps = {r.row_id: (r.trips_per_day, r.trips_per_week) for r in fares.trips_to_fare_cap(table).collect()}
     assert caps[3] == (5, 15) and caps[4] == (1, 10) and caps[5] == (None, None)
+
+
+def test_fare_cap_reach(spark):
+    rows = [
+        (1, 2024, "Adult ", "Bus", "0-4km", 3.20, 130.0, None, 9.60, 50.0),  # cap is exactly three fares
+        (2, 2024, "Adult ", "Bus", "4-9km", 3.20, 130.0, None, 18.40, 50.0),
+        (3, 2024, "Adult ", "Train", "0-10km", 0.0, 130.0, None, 18.40, 50.0),  # zero fare
+        (4, 2023, "concession", " TRAIN", "10-20km", 2.345, 125.0, None, 9.00, 40.0),  # rounds to 2.35
+    ]
+    fare_rows = typed.fare_schedule(spark.createDataFrame(rows, FARE_SCHEMA))
+    got = {r.row_id: r for r in fares.fare_cap_reach(fare_rows).collect()}
+    assert (got[1].trips_to_cap, got[1].capping_trip_fare, got[1].free_from_trip) == (3, Decimal("3.20"), 4)
+    # 18.40 / 3.20 = 5.75: the sixth trip costs 18.40 - 5 x 3.20 = 2.40.
+    assert (got[2].trips_to_cap, got[2].capping_trip_fare, got[2].free_from_trip) == (6, Decimal("2.40"), 7)
+    assert got[3].trips_to_cap is None and got[3].capping_trip_fare is None and got[3].free_from_trip is None
+    assert got[4].travel_mode == "Train" and got[4].card_type == "Concession"
+    # 9.00 / 2.35 = 3.83: the fourth trip costs 9.00 - 3 x 2.35 = 1.95.
+    assert (got[4].trips_to_cap, got[4].capping_trip_fare) == (4, Decimal("1.95"))

@@ -278,6 +278,10 @@ def trips_to_fare_cap(spark: SparkSession, source_dir: str) -> DataFrame:
     return fare_plans.trips_to_fare_cap(fare_rows(spark, source_dir, canonical_labels=False))
 
 
+def fare_cap_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fare_plans.fare_cap_reach(fare_rows(spark, source_dir))
+
+
 def short_trip_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return fare_plans.short_trip_value(fare_rows(spark, source_dir))
 
