@@ -31,13 +31,49 @@ FEEDS = (
 )
 
 
+# The columns and types each feed is delivered with.  Reading with a
+# declared schema skips footer inference on the driver (one footer per
+# read, or every footer with schema merging) and fails fast on a feed whose
+# types drift, instead of letting a changed type flow into the reports.
+FEED_SCHEMAS = {
+    TRIP_COUNTS: (
+        "record_id bigint, year int, month string, travel_mode string, card_type string, "
+        "trips double, reporting_unit string, loaded_at timestamp"
+    ),
+    SATISFACTION_SCORES: (
+        "row_id bigint, year int, travel_mode string, service_driver string, "
+        "service_attribute string, metric string, score double"
+    ),
+    AREA_MODE_SURVEY: (
+        "record_id bigint, year int, lga_id bigint, lga_name string, travel_mode string, "
+        "trips_by_mode bigint, pct_of_total_trips decimal(5,2), mode_share decimal(5,2), "
+        "distance_by_mode bigint, pct_of_total_distance decimal(5,2), "
+        "trip_avg_distance decimal(6,2), trip_avg_time decimal(6,2)"
+    ),
+    AREA_PROFILE: "record_id bigint, year int, lga_name string, cbd_distance double, usage_share double",
+    FARE_SCHEDULE: (
+        "row_id bigint, year int, card_type string, travel_mode string, distance_band string, "
+        "fare_nominal double, cpi double, fare_real double, weekday_cap double, weekly_cap double"
+    ),
+    HOURLY_COUNTS: (
+        "row_id bigint, travel_time string, mode string, trips string, year int, month string, "
+        "station_code string"
+    ),
+    HOLIDAY_CALENDAR: "day_text string, holiday_name string",
+}
+
+
 def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The raw feed ``name`` from ``source_dir``, as delivered."""
-    return spark.read.parquet(feed_path(source_dir, name))
+    """The raw feed ``name`` from ``source_dir``, as delivered, read with
+    the feed's declared schema."""
+    reader = spark.read
+    if name in FEED_SCHEMAS:
+        reader = reader.schema(FEED_SCHEMAS[name])
+    return reader.parquet(feed_path(source_dir, name))
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
