@@ -44,3 +44,14 @@ def test_split_rejects_names_the_first_failed_rule(spark):
     assert [tuple(r) for r in good.collect()] == [(1, 5)]
     assert sorted((r.a, r.reason) for r in bad.collect() if r.a is not None) == [(2, "negative_b"), (4, "negative_b")]
     assert [r.reason for r in bad.collect() if r.a is None] == ["no_a"]
+
+
+def test_feeds_read_with_their_declared_schema(spark, tmp_path):
+    rows = [("2024", "9:00", "x")]
+    spark.createDataFrame(rows, "day_text string, holiday_name string, extra string").write.parquet(
+        R.feed_path(str(tmp_path), R.HOLIDAY_CALENDAR)
+    )
+    holidays = R.read_feed(spark, str(tmp_path), R.HOLIDAY_CALENDAR)
+    # Only the declared columns, in declared order and types; extra columns stay out.
+    assert holidays.dtypes == [("day_text", "string"), ("holiday_name", "string")]
+    assert holidays.collect()[0].day_text == "2024"
