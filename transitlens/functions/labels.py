@@ -85,13 +85,13 @@ def folded(c: Column | str) -> Column:
 
 def canonical(c: Column | str, vocabulary: tuple[str, ...]) -> Column:
     """The vocabulary's spelling of ``c`` when it matches ignoring case and
-    surrounding white space; otherwise the trimmed, lower-cased text."""
+    surrounding white space; otherwise the trimmed, lower-cased text.
+    The lookup is one literal map, built once per plan and probed per row."""
     key = folded(c)
-    expr = None
-    for word in vocabulary:
-        cond = key == F.lit(word.lower())
-        expr = F.when(cond, F.lit(word)) if expr is None else expr.when(cond, F.lit(word))
-    return expr.otherwise(key) if expr is not None else key
+    if not vocabulary:
+        return key
+    spellings = F.create_map(*[F.lit(x) for word in vocabulary for x in (word.lower(), word)])
+    return F.coalesce(F.try_element_at(spellings, key), key)
 
 
 def is_known(c: Column | str, vocabulary: tuple[str, ...]) -> Column:
@@ -107,12 +107,10 @@ def in_vocabulary(c: Column | str, words: tuple[str, ...]) -> Column:
 
 def month_number(c: Column | str) -> Column:
     """1-12 for a month name in any case or padding, else NULL."""
-    key = folded(c)
-    expr = None
-    for i, name in enumerate(MONTH_NAMES, start=1):
-        cond = key == F.lit(name.lower())
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+    numbers = F.create_map(
+        *[F.lit(x) for i, name in enumerate(MONTH_NAMES, start=1) for x in (name.lower(), i)]
+    )
+    return F.try_element_at(numbers, folded(c))
 
 
 def mode(c: Column | str = "travel_mode") -> Column:
