@@ -1,5 +1,6 @@
 """Properties checked on generated values against exact Python arithmetic."""
 
+from decimal import Decimal
 from fractions import Fraction
 
 from hypothesis import given, settings
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions import labels as L
 from transitlens.functions.numeric import div_floor, div_round_half_up
+from transitlens.operators.fares import purchases_to_reach_cap, units_within_cap
 
 PAIRS = st.lists(
     st.tuples(st.integers(-10**12, 10**12), st.integers(-10**6, 10**6).filter(lambda d: d != 0)),
@@ -55,3 +57,28 @@ def test_case_and_padding_never_change_the_label(spark, drawn):
     df = spark.createDataFrame([(raw,) for _, raw in cases], "raw string")
     got = [r.c for r in df.select(L.canonical("raw", vocabulary).alias("c")).collect()]
     assert got == [word for word, _ in cases]
+
+
+CAPS_AND_FARES = st.lists(
+    st.tuples(st.integers(0, 10**6), st.integers(0, 10**5)),
+    min_size=1,
+    max_size=200,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(CAPS_AND_FARES)
+def test_trips_to_reach_cap_is_the_fewest_that_reach_it(spark, pairs):
+    rows = [(Decimal(cap) / 100, Decimal(fare) / 100) for cap, fare in pairs]
+    df = spark.createDataFrame(rows, "cap decimal(12,2), fare decimal(12,2)")
+    got = df.select(
+        purchases_to_reach_cap(F.col("cap"), F.col("fare")).alias("reach"),
+        units_within_cap(F.col("cap"), F.col("fare")).alias("within"),
+    ).collect()
+    for (cap, fare), row in zip(pairs, got):
+        if fare == 0:
+            assert row.reach is None and row.within is None
+        else:
+            # reach trips pay at least the cap and one fewer pays less.
+            assert row.reach * fare >= cap > (row.reach - 1) * fare
+            assert row.within * fare <= cap < (row.within + 1) * fare
