@@ -1,6 +1,7 @@
 """Laws that hold on the real tables: partitioning does not change
 results, splits partition their input, shares add up."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -59,3 +60,27 @@ def test_unit_totals_add_up_to_annual_totals(spark, data_root):
 def test_base_year_recovery_gap_is_zero(spark, data_root):
     rows = jobs.ridership_recovery(spark, os.path.join(data_root, "sf0.01")).where("year = 2019").collect()
     assert rows and all(r.recovery_gap == 0 for r in rows)
+
+
+def test_a_record_copied_a_third_of_all_rows_counts_once(spark):
+    # Made-up feed: record 0 arrives 1,000 times out of 3,000 rows, and one
+    # reporting unit sends every copy of it.
+    ts = dt.datetime(2024, 1, 1)
+    rows = [(0, 2023, "May", "Bus", "Adult", 5.0, "HOT", ts)] * 1000
+    rows += [(i, 2023, "May", "Train" if i % 2 else " bus", "CTP", 1.0, f"U{i % 7}", ts) for i in range(1, 2001)]
+    raw = spark.createDataFrame(
+        rows,
+        "record_id long, year int, month string, travel_mode string, card_type string, "
+        "trips double, reporting_unit string, loaded_at timestamp",
+    ).repartition(8)
+    trips = typed.trip_counts(raw)
+    got = {r.travel_mode: r.trips for r in trips.groupBy("travel_mode").agg(F.sum("trips").alias("trips")).collect()}
+    # Bus: the copied record once (5) plus 1,000 single-trip records.
+    assert got == {"Bus": 1005.0, "Train": 1000.0}
+    shares = {r.travel_mode: r.share_pct for r in ridership.mode_share(trips, 2023, within_year=True).collect()}
+    assert shares == {"Bus": 50.12, "Train": 49.88}
+    units = {
+        r.reporting_unit: r.trips
+        for r in trips.groupBy("reporting_unit").agg(F.sum("trips").alias("trips")).collect()
+    }
+    assert units["HOT"] == 5.0 and sum(units.values()) == 2005.0
