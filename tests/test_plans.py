@@ -78,3 +78,13 @@ def test_partitioned_tables_are_rebalanced_before_writing(spark, data_root, tmp_
     files = list((tmp_path / "t").glob("year=*/*.parquet"))
     # One file per year at this size, rather than one per upstream task and year.
     assert len(files) <= len(years) + 1
+
+
+def test_label_lookup_is_one_folded_literal_map(spark):
+    from transitlens.functions import labels
+
+    df = spark.createDataFrame([(" TRAIN",)], "v string").select(labels.mode("v").alias("m"))
+    optimized = df._jdf.queryExecution().optimizedPlan().treeString()
+    # The lookup table is folded into a constant once, not built for every row.
+    assert "map(keys: [bus,train" in optimized and "CreateMap" not in optimized
+    assert df.first().m == "Train"
