@@ -20,6 +20,7 @@ from transitlens.llm import (
     near_duplicates,
     piece_codec,
     quality_rules,
+    repeated_passages,
     site_lines,
     source_mix,
     text_fingerprints,
@@ -111,3 +112,9 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
     return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number of words in passages of earlier documents, and a digest of the rest."""
+    cut = repeated_passages.without_repeats(read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
