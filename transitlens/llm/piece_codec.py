@@ -189,6 +189,10 @@ class PieceCodec:
         self._learn(set().union(*(w for w, ok in zip(words, plain, strict=True) if ok)))
         return [self._rows(t, w if ok else None) for t, w, ok in zip(texts, words, plain, strict=True)]
 
+    def count_all(self, texts: list[str | None]) -> np.ndarray:
+        """The number of pieces of each text, without begin and end ids."""
+        return np.array([len(rows) - 2 for rows in self.encode_all(texts)], dtype=np.int64)
+
     def _rows(self, text: str, words: list[str] | None) -> np.ndarray:
         if words:
             pairs = np.frombuffer(b"".join([self.known[w] for w in words]), dtype=np.int32).reshape(-1, 2)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from transitlens.llm import (
     near_duplicates,
+    page_text,
     piece_codec,
     quality_rules,
     repeated_passages,
@@ -118,3 +119,9 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the number of words in passages of earlier documents, and a digest of the rest."""
     cut = repeated_passages.without_repeats(read(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_text(read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
