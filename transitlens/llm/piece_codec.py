@@ -150,6 +150,7 @@ class PieceCodec:
         self.by_word = self.normalise.by_word and not crossing
         self.ends = self.library.bos_id(), self.library.eos_id()
         self.known: dict[str, bytes] = {}
+        self.sizes: dict[str, int] = {}
 
     def _segment(self, normalised: str, origin: np.ndarray) -> np.ndarray:
         """Rows of id, first and end source byte for each piece of normalised text."""
@@ -189,9 +190,20 @@ class PieceCodec:
         self._learn(set().union(*(w for w, ok in zip(words, plain, strict=True) if ok)))
         return [self._rows(t, w if ok else None) for t, w, ok in zip(texts, words, plain, strict=True)]
 
-    def count_all(self, texts: list[str | None]) -> np.ndarray:
+    def count_all(self, texts: list[str | None]) -> list[int]:
         """The number of pieces of each text, without begin and end ids."""
-        return np.array([len(rows) - 2 for rows in self.encode_all(texts)], dtype=np.int64)
+        words = [(t or "").split(" ") if self.by_word else [""] for t in texts]
+        plain = ["" not in w for w in words]
+        new = list(set().union(*(w for w, ok in zip(words, plain, strict=True) if ok)) - self.sizes.keys())
+        if len(self.sizes) + len(new) > MOST_CHUNKS:
+            self.sizes.clear()
+            return self.count_all(texts) if len(new) <= MOST_CHUNKS // 2 else [len(r) - 2 for r in self.encode_all(texts)]
+        self.sizes.update(zip(new, map(len, self.segmenter.encode([SPACE_MARK + w for w in new], num_threads=1)), strict=True))
+        size = self.sizes.__getitem__
+        return [
+            sum(map(size, w)) if ok else len(self._rows(t or "", None)) - 2
+            for t, w, ok in zip(texts, words, plain, strict=True)
+        ]
 
     def _rows(self, text: str, words: list[str] | None) -> np.ndarray:
         if words:

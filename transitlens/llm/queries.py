@@ -63,27 +63,33 @@ def default_piece_model() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
-def piece_digests(spark: SparkSession, folder: str, model: bytes | None = None) -> DataFrame:
-    """Number and digest of every document's piece ids, and a digest of the text decoded from them."""
-    content = default_piece_model() if model is None else model
+def with_piece_digests(documents: DataFrame, model: bytes, keep_ids: bool = False) -> DataFrame:
+    """``doc_id``, the number and digest of a text's piece ids, a digest of the text decoded from them, and the ids if asked for."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec.PieceCodec(content)
+        codec = piece_codec.PieceCodec(model)
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
                 ids = [pieces[:, 0] for pieces in codec.encode_all(part.column("text").to_pylist())]
                 decoded = [codec.decode(i.tolist()) for i in ids]
-                columns = [
-                    part.column("doc_id"),
-                    pa.array([len(i) for i in ids], type=pa.int64()),
-                    pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids]),
-                    pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded]),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                columns = {
+                    "doc_id": part.column("doc_id"),
+                    "n_tokens": pa.array([len(i) for i in ids], type=pa.int64()),
+                    "ids_sha256": pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids]),
+                    "decoded_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded]),
+                }
+                if keep_ids:
+                    columns["ids"] = pa.array(ids, type=pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    documents = read(spark, folder, "documents").select("doc_id", "text")
-    return documents.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
+    return documents.select("doc_id", "text").mapInArrow(digest, schema)
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of the text decoded from them."""
+    return with_piece_digests(read(spark, folder, "documents"), default_piece_model())
 
 
 def site_relative_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +34,8 @@ def with_token_counts(rows: DataFrame, model: bytes, text: str = "text", name: s
         codec = PieceCodec(model)
         for batch in batches:
             texts = batch.column(text)
-            sizes = [codec.count_all(texts.slice(k, 256).to_pylist()) for k in range(0, len(texts), 256)]
-            counts = pa.array(np.concatenate(sizes) if sizes else np.zeros(0, np.int64), type=pa.int64())
+            sizes = [n for k in range(0, len(texts), 256) for n in codec.count_all(texts.slice(k, 256).to_pylist())]
+            counts = pa.array(sizes, type=pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in fields), counts], names=schema.names)
 
     return kept.mapInArrow(count, schema)
