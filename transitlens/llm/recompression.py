@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from transitlens.llm.words import Words, mix
+from transitlens.llm.words import Words, mix, span_hash
 
 ROUNDS = 3
 
@@ -87,32 +87,37 @@ def parse(words: Words, rounds: int = ROUNDS) -> list[Symbols]:
     return levels
 
 
-def _best_symbol(symbols: Symbols, size: int, words: int) -> np.ndarray:
-    """For the window at each word, the longest symbol whose context it holds, by name among equals."""
+def _best_symbol(symbols: Symbols, words: np.ndarray, size: int) -> np.ndarray:
+    """For the window at each word, the longest symbol whose context it holds, by name among equals.
+
+    The name covers the words of the whole context, which makes it as telling
+    as a longer symbol.
+    """
     length = symbols.end - symbols.start
-    use = np.flatnonzero((length > 1) & (symbols.high - symbols.low <= size))
-    rank = ((15 - np.minimum(length[use], 15)).astype(np.uint64) << np.uint64(60)) | (symbols.name[use] >> np.uint64(4))
+    inside = (symbols.low >= 0) & (symbols.high <= len(words)) & (symbols.high - symbols.low <= size)
+    use = np.flatnonzero((length > 1) & inside)
+    names = span_hash(words, symbols.low[use], symbols.high[use])
+    rank = ((15 - np.minimum(length[use], 15)).astype(np.uint64) << np.uint64(60)) | (names >> np.uint64(4))
     first, last = symbols.high[use] - size, symbols.low[use]
-    best = np.zeros(words, dtype=np.uint64)
-    np.invert(best, out=best)
+    best = np.full(len(words), 2**64 - 1, dtype=np.uint64)
     for k in range(size):
         at = first + k
-        inside = (at <= last) & (at >= 0)
-        np.minimum.at(best, at[inside], rank[inside])
+        ok = (at <= last) & (at >= 0)
+        np.minimum.at(best, at[ok], rank[ok])
     return best
 
 
-def window_symbols(levels: list[Symbols], windows: np.ndarray, size: int, words: int) -> np.ndarray:
+def window_symbols(levels: list[Symbols], windows: np.ndarray, size: int, words: np.ndarray) -> np.ndarray:
     """For each window of ``size`` words, the name of a symbol that every copy of the window has too.
 
     The last round that has such a symbol provides it; 0 stands for none.
-    ``windows`` are the first words, out of ``words`` in all.
+    ``windows`` are positions in ``words``, the hashes of all words.
     """
     found = np.zeros(len(windows), dtype=np.uint64)
     for symbols in reversed(levels):
         left = np.flatnonzero(found == 0)
         if not len(left):
             break
-        best = _best_symbol(symbols, size, words)[windows[left]]
+        best = _best_symbol(symbols, words, size)[windows[left]]
         found[left] = np.where(best == np.uint64(2**64 - 1), np.uint64(0), best | np.uint64(1))
     return found

@@ -41,14 +41,18 @@ PASSAGE = 13
 #: Most symbol names (eight bytes each) sent to every executor.
 BROADCAST_NAMES = 4_000_000
 #: Most texts whose lists of places are sent to every executor.
-BROADCAST_TEXTS = 100_000
+BROADCAST_TEXTS = 20_000
 
 
-def passage_symbols(documents: DataFrame) -> DataFrame:
-    """One row per document and symbol: ``symbol``, ``doc_id``, ``part``, and the passages that name it.
+#: A passage's first word in its text and the hash of its words.
+_PACKED = np.dtype([("place", "<i4"), ("passage", "<i8")])
 
-    ``passages`` holds their first words, counted from the text's start, as
-    32-bit numbers.
+
+def passage_symbols(documents: DataFrame, packed: bool = False) -> DataFrame:
+    """One row per text and symbol: ``symbol``, ``doc_id`` and ``part``.
+
+    With ``packed``, the column ``passages`` holds all passages of the text
+    that name the symbol.
     """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,62 +63,50 @@ def passage_symbols(documents: DataFrame) -> DataFrame:
                 at = whole_runs(words, PASSAGE)
                 if not len(at):
                     continue
-                symbols = window_symbols(parse(words), at, PASSAGE, len(words.hash))
-                text = words.row[at]
+                symbols, text = window_symbols(parse(words), at, PASSAGE, words.hash), words.row[at]
                 order = np.lexsort((symbols, text))
                 text, symbols, at = text[order], symbols[order], at[order]
                 heads = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (symbols[1:] != symbols[:-1])))
-                places = (at - words.first[text]).astype(np.int32)
-                passages = pa.Array.from_buffers(
-                    pa.binary(), len(heads), [None, pa.py_buffer(np.append(heads * 4, len(at) * 4).astype(np.int32)), pa.py_buffer(places)]
-                )
                 source = row + text[heads]
-                columns = [symbols[heads].view(np.int64), ids[source], parts[source]]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), passages], names=["symbol", "doc_id", "part", "passages"]
-                )
+                columns = {"symbol": symbols[heads].view(np.int64), "doc_id": ids[source], "part": parts[source]}
+                columns = {n: pa.array(c) for n, c in columns.items()}
+                if packed:
+                    rows = np.empty(len(at), dtype=_PACKED)
+                    rows["place"] = at - words.first[text]
+                    rows["passage"] = sequence_hash(words.hash, PASSAGE, seed=5)[at].view(np.int64)
+                    bounds = (np.append(heads, len(at)) * _PACKED.itemsize).astype(np.int32)
+                    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(rows.tobytes())]
+                    columns["passages"] = pa.Array.from_buffers(pa.binary(), len(heads), buffers)
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return documents.select("doc_id", "part", "text").mapInArrow(
-        name, "symbol long, doc_id long, part long, passages binary"
-    )
+    schema = "symbol long, doc_id long, part long" + ", passages binary" * packed
+    return documents.select("doc_id", "part", "text").mapInArrow(name, schema)
 
 
-def _passages(marked: DataFrame) -> DataFrame:
-    """One row per suspected passage: ``passage``, a hash of its words, its text and ``place``.
-
-    ``marked`` has ``doc_id``, ``part``, ``text`` and ``suspects``, a list of the
-    places that :func:`passage_symbols` packed.
-    """
+def _unpacked(suspects: DataFrame) -> DataFrame:
+    """One row per suspected passage: ``passage``, ``doc_id``, ``part`` and ``place``."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts = (batch.column(c).to_numpy() for c in ("doc_id", "part"))
-            suspects = batch.column("suspects").to_pylist()
-            for row, part in slices(batch.column("text")):
-                words = split_words(part)
-                hashes = sequence_hash(words.hash, PASSAGE, seed=5)
-                places = [np.frombuffer(b"".join(suspects[row + k]), dtype=np.int32) for k in range(len(part))]
-                sizes = [len(p) for p in places]
-                place = np.concatenate(places)
-                at = place + np.repeat(words.first[:-1], sizes)
-                source = np.repeat(np.arange(row, row + len(part)), sizes)
-                columns = [hashes[at].view(np.int64), ids[source], parts[source], place]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["passage", "doc_id", "part", "place"])
-
-    return marked.select("doc_id", "part", "text", "suspects").mapInArrow(
-        hashed, "passage long, doc_id long, part long, place int"
+            packed = batch.column("passages").to_pylist()
+            rows = np.frombuffer(b"".join(packed), dtype=_PACKED)
+            source = np.repeat(np.arange(len(packed)), [len(p) // _PACKED.itemsize for p in packed])
+            ids, parts = (batch.column(c).to_numpy()[source] for c in ("doc_id", "part"))
+            columns = [np.ascontiguousarray(rows["passage"]), ids, parts, np.ascontiguousarray(rows["place"])]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["passage", "doc_id", "part", "place"])
+
+    return suspects.select("doc_id", "part", "passages").mapInArrow(
+        unpack, "passage long, doc_id long, part long, place int"
     )
 
 
 def repeated_places(documents: DataFrame) -> DataFrame:
     """For texts with repeated passages: ``doc_id``, ``part`` and the passages' first words as ``places``."""
-    symbols = passage_symbols(documents)
-    counts = symbols.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    counts = passage_symbols(documents).groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     # Symbol 0 stands for passages without one; they all stay suspects.
     shared = checkpointed(counts.where("low < high or symbol = 0").select("symbol"))
-    suspects = symbols.join(broadcast_if_small(shared, BROADCAST_NAMES), "symbol")
-    suspects = checkpointed(suspects.groupBy("doc_id", "part").agg(F.collect_list("passages").alias("suspects")))
-    passages = _passages(documents.join(broadcast_if_small(suspects, BROADCAST_TEXTS), ["doc_id", "part"]))
+    suspects = passage_symbols(documents, packed=True).join(broadcast_if_small(shared, BROADCAST_NAMES), "symbol")
+    passages = _unpacked(suspects)
     earliest = passages.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     repeats = passages.join(earliest.where("low < high").select("passage", "low"), "passage").where("doc_id > low")
     return repeats.groupBy("doc_id", "part").agg(F.collect_list("place").alias("places"))
@@ -143,7 +135,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     marked = placed.join(broadcast_if_small(places, BROADCAST_TEXTS), ["doc_id", "part"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 512) for b in batches for k in range(0, b.num_rows, 512)):
             places, copies = batch.column("places"), batch.column("copy").to_pylist()
             n_words, n_removed, kept = [], [], []
             for row, text in enumerate(batch.column("text")):

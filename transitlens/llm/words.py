@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -101,10 +101,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, from one running sum over all bytes."""
+    """A 64-bit hash of each span of bytes, or of 64-bit values, from one running sum over all of them."""
     bits = max(1, len(data).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _powers(_BASE, bits)[: len(data)], out=sums[1:])
+    values = _BYTE_VALUE[data] if data.dtype == np.uint8 else data
+    np.cumsum(values * _powers(_BASE, bits)[: len(data)], out=sums[1:])
     value = (sums[end] - sums[start]) * _powers(_BASE_INVERSE, bits)[start]
     return mix(value ^ mix((end - start).astype(np.uint64)))
 
