@@ -75,8 +75,8 @@ def test_no_report_pairs_every_row_with_every_other(spark, data_root):
 def test_partitioned_tables_are_rebalanced_before_writing(spark, data_root, tmp_path):
     trips = jobs.trips(spark, os.path.join(data_root, "sf0.01"))
     sinks.save_table(trips, str(tmp_path / "t"), ("year",))
-    years = {p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("year=")}
-    files = list((tmp_path / "t").glob("year=*/*.parquet"))
+    years = {p.name for p in (tmp_path / "t/version=0").iterdir() if p.name.startswith("year=")}
+    files = list((tmp_path / "t").glob("version=0/year=*/*.parquet"))
     # One file per year at this size, rather than one per upstream task and year.
     assert len(files) <= len(years) + 1
 

@@ -1,5 +1,6 @@
 """Readers, sinks and the generic reject split."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitlens.operators.quality import split_rejects
@@ -31,7 +32,7 @@ def test_saved_tables_are_partitioned_and_registered(spark, tmp_path):
     df = spark.createDataFrame([(1, 2020, "a"), (2, 2021, "b")], "id long, year int, v string")
     stored = sinks.save_and_register(spark, df, str(tmp_path / "t"), "t_saved", ("year",))
     assert stored.columns == ["id", "year", "v"]
-    assert sorted(p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("year=")) == ["year=2020", "year=2021"]
+    assert sorted(p.name for p in (tmp_path / "t/version=0").iterdir() if p.name.startswith("year=")) == ["year=2020", "year=2021"]
     assert spark.table("t_saved").count() == 2
     # a rerun replaces the table
     sinks.save_and_register(spark, df.limit(1), str(tmp_path / "t"), "t_saved", ("year",))
@@ -55,3 +56,22 @@ def test_feeds_read_with_their_declared_schema(spark, tmp_path):
     # Only the declared columns, in declared order and types; extra columns stay out.
     assert holidays.dtypes == [("day_text", "string"), ("holiday_name", "string")]
     assert holidays.collect()[0].day_text == "2024"
+
+
+def test_a_feed_without_a_declared_column_is_an_error(spark, tmp_path):
+    spark.createDataFrame([("1/01/2024", "x")], "day_text string, holiday string").write.parquet(
+        R.feed_path(str(tmp_path), R.HOLIDAY_CALENDAR)
+    )
+    with pytest.raises(ValueError, match="lacks the columns holiday_name"):
+        R.read_feed(spark, str(tmp_path), R.HOLIDAY_CALENDAR)
+
+
+def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    sinks.save_table(spark.range(3), path)
+    broken = spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        sinks.save_table(broken, path)
+    assert sinks.read_table(spark, path).count() == 3
+    sinks.save_table(spark.range(4), path)
+    assert sinks.read_table(spark, path).count() == 4

@@ -4,6 +4,7 @@ import os
 
 from transitlens import jobs
 from transitlens.plans import suite
+from transitlens.sources import sinks
 
 
 def test_suite_writes_each_report_and_a_rerun_replaces_it(spark, data_root, tmp_path):
@@ -12,7 +13,7 @@ def test_suite_writes_each_report_and_a_rerun_replaces_it(spark, data_root, tmp_
     first = {r.report: r.rows for r in suite.run_report_suite(spark, source, out).collect()}
     assert set(first) == set(suite.REPORTS)
     for name, rows in first.items():
-        assert spark.read.parquet(f"{out}/reports/{name}").count() == rows
+        assert sinks.read_table(spark, f"{out}/reports/{name}").count() == rows
         assert getattr(jobs, name)(spark, source).count() == rows
     again = {r.report: r.rows for r in suite.run_report_suite(spark, source, out).collect()}
     assert again == first

@@ -15,7 +15,7 @@ from transitlens.functions.labels import SERVICE_MODES, as_column, canonical, in
 from transitlens.operators.quality import first_failure
 
 WHOLE_COUNT = r"^[0-9]+(\.0+)?$"
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 BAD_MODE = "bad_mode"
 BAD_COUNT = "bad_count"

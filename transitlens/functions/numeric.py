@@ -30,12 +30,13 @@ def scaled_units(c: Column | str, scale: int = 2) -> Column:
 
 
 def div_floor(n: Column, d: Column) -> Column:
-    """floor(n / d) for integral ``n`` and ``d`` below 2^53 in magnitude;
-    NULL when ``d`` is 0 or either side is NULL."""
+    """floor(n / d) for integral ``n`` and ``d``, exact over the 64-bit
+    range; NULL when ``d`` is 0 or either side is NULL."""
     num = F.when(d < 0, -n).otherwise(n).cast("long")
     den = F.abs(d).cast("long")
-    exact = (num - F.pmod(num, den)) / den
-    return F.when(den > 0, exact.cast("long"))
+    den = F.when(den > 0, den)
+    down = F.when(num % den < 0, F.lit(1)).otherwise(F.lit(0))
+    return F.call_function("div", num, den) - down
 
 
 def div_round_half_up(n: Column, d: Column) -> Column:

@@ -7,7 +7,10 @@ table (and register it by name) inside the session's shared folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlens.plans import fares as fare_plans
 from transitlens.plans import forecast, holidays, hourly, payments, quality, regions, ridership, satisfaction
@@ -90,17 +93,15 @@ def load_holiday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes accepted rows and the quarantine from one checked pass; the
-    checked rows are written first so both tables come from the same scan."""
+    """Writes the accepted rows and the quarantine, each with its own filter
+    on the feed, so every row is stored once."""
     folder = sinks.run_folder(spark, "hourly_counts")
     checked = typed.hourly_checked(R.read_feed(spark, source_dir, R.HOURLY_COUNTS))
-    sinks.save_table(checked, f"{folder}/checked")
-    stored = spark.read.parquet(f"{folder}/checked")
     sinks.save_and_register(
-        spark, typed.hourly_rejected(stored), f"{folder}/quarantine", "hourly_quarantine"
+        spark, typed.hourly_rejected(checked), f"{folder}/quarantine", "hourly_quarantine"
     )
     return sinks.save_and_register(
-        spark, typed.hourly_accepted(stored), f"{folder}/accepted", "hourly_counts"
+        spark, typed.hourly_accepted(checked), f"{folder}/accepted", "hourly_counts"
     )
 
 
@@ -334,9 +335,11 @@ def holiday_adjusted_seasonality(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The suite's reports for ``source_dir``, in one stable folder: a rerun replaces them."""
     from transitlens.plans import suite
 
-    return suite.run_report_suite(spark, source_dir, sinks.run_folder(spark, "report_suite"))
+    source = re.sub(r"\W+", "_", source_dir).strip("_")
+    return suite.run_report_suite(spark, source_dir, f"{sinks.shared_folder(spark)}/transitlens/report_suite/{source}")
 
 
 def station_share_of_mode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,4 +353,6 @@ def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast accuracy on the last complete year of the history."""
     t = trips(spark, source_dir, BY_MONTH_NUMBER)
-    return forecast.forecast_backtest(t, 2024)
+    months = t.where(F.col("trips").isNotNull()).groupBy("year").agg(F.countDistinct("month_num").alias("months"))
+    last = months.where("months = 12").agg(F.max("year")).first()[0]
+    return forecast.forecast_backtest(t, last)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlens.functions.numeric import safe_ratio
+
 
 def period_totals(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """Sum of ``value`` per ``keys``; NULL values add nothing, and a group of
@@ -103,3 +105,8 @@ def two_period_aggregates(
         .where((F.col("_rows_before") > 0) & (F.col("_rows_after") > 0))
         .drop("_rows_before", "_rows_after")
     )
+
+
+def relative_change(before: Column, after: Column) -> Column:
+    """(after - before) / before; NULL on a zero or NULL base."""
+    return safe_ratio(after - before, before)

@@ -250,10 +250,11 @@ def baseline_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def period_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per mode: mean satisfaction in 2016 and 2024, modes with both."""
-    return periods.two_period_aggregates(
+    """Per mode: mean satisfaction in 2016 and 2024 and its relative change, modes with both."""
+    means = periods.two_period_aggregates(
         jobs.scores(spark, source_dir), ["travel_mode"], "year", 2016, 2024, {"score": ("avg", F.col("score"))}
     )
+    return means.withColumn("change_ratio", periods.relative_change(F.col("score_before"), F.col("score_after")))
 
 
 def score_spread(spark: SparkSession, source_dir: str) -> DataFrame:

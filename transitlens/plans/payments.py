@@ -18,6 +18,8 @@ def card_type_share(trips: DataFrame, year: int | None = None, within_scope: boo
     keep = F.col("travel_mode").isin(list(SERVICE_MODES))
     if year is not None:
         keep = keep & (F.col("year") == year)
+        if within_scope:
+            trips = trips.where(F.col("year") == year)
     return (
         shares.share_of_kept(
             trips, ["card_type"], "trips", keep, places=4, total_name="total_trips", whole_table=not within_scope

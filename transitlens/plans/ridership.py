@@ -36,7 +36,9 @@ def annual_ridership(trips: DataFrame) -> DataFrame:
 def mode_share(trips: DataFrame, year: int = 2023, within_year: bool = False) -> DataFrame:
     """Trips per mode in ``year`` and each mode's share.  By default the
     denominator is every trip in the table, all years; ``within_year``
-    divides by the year's own total instead."""
+    divides by the year's own total instead, and reads that year only."""
+    if within_year:
+        trips = trips.where(F.col("year") == year)
     return (
         shares.share_of_kept(
             trips, ["travel_mode"], "trips", F.col("year") == year, places=2, whole_table=not within_year

@@ -115,7 +115,7 @@ def run_report_suite(spark: SparkSession, source_dir: str, output: str, threads:
 
     _concurrently({name: write(name) for name in REPORTS}, threads)
     counts = [
-        spark.read.parquet(f"{output}/reports/{name}")
+        sinks.read_table(spark, f"{output}/reports/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("report"), "rows")
         for name in REPORTS

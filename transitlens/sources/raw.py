@@ -32,9 +32,8 @@ FEEDS = (
 
 
 # The columns and types each feed is delivered with.  Reading with a
-# declared schema skips footer inference on the driver (one footer per
-# read, or every footer with schema merging) and fails fast on a feed whose
-# types drift, instead of letting a changed type flow into the reports.
+# declared schema fails fast on a feed whose types drift, instead of letting
+# a changed type flow into the reports.
 FEED_SCHEMAS = {
     TRIP_COUNTS: (
         "record_id bigint, year int, month string, travel_mode string, card_type string, "
@@ -69,11 +68,16 @@ def feed_path(source_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The raw feed ``name`` from ``source_dir``, as delivered, read with
-    the feed's declared schema."""
-    reader = spark.read
-    if name in FEED_SCHEMAS:
-        reader = reader.schema(FEED_SCHEMAS[name])
-    return reader.parquet(feed_path(source_dir, name))
+    the feed's declared schema.  A feed that lacks a declared column is an
+    error: Parquet would fill it with NULLs."""
+    path = feed_path(source_dir, name)
+    if name not in FEED_SCHEMAS:
+        return spark.read.parquet(path)
+    declared = T.StructType.fromDDL(FEED_SCHEMAS[name]).names
+    missing = [c for c in declared if c not in spark.read.parquet(path).columns]
+    if missing:
+        raise ValueError(f"feed {name} at {path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:

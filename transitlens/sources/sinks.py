@@ -1,9 +1,10 @@
 """Writing typed tables and reports.
 
-Outputs go to a folder the caller names.  Writes replace the folder's
-contents (Spark's overwrite with the default file committer, so a failed job
-publishes no data files), and tables carrying a ``year`` column are
-partitioned by it so that year filters prune files.
+Outputs go to a folder the caller names, each write as a new version of the
+table (see :mod:`transitlens.streaming.versions`): the previous result stays
+readable until the new one is complete, and after a failed write.  Tables
+carrying a ``year`` column are partitioned by it so that year filters prune
+files.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlens.streaming import versions
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: the session's
@@ -30,8 +33,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/transitlens/{job}/{uuid.uuid4().hex}"
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`save_table` last completed at ``path``."""
+    return versions.latest(spark, path)
+
+
 def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Writes ``df`` as Parquet, replacing what ``path`` held.
+    """Writes ``df`` as Parquet, replacing the table at ``path`` once complete.
 
     A partitioned table is rebalanced on its partition columns first:
     adaptive execution gathers each value's rows and splits a large value
@@ -42,7 +50,7 @@ def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(versions.next_path(df.sparkSession, path))
 
 
 def save_and_register(
@@ -51,7 +59,7 @@ def save_and_register(
     """Writes the table, registers it under ``name`` and returns the stored
     copy, so later reports read the written files rather than recompute."""
     save_table(df, path, partition_by)
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     if partition_by:
         stored = stored.select(*df.columns)
     stored.createOrReplaceTempView(name)

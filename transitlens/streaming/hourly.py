@@ -28,9 +28,11 @@ def validate_hourly_stream(
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = hourly_checked(batch).persist()
-        hourly_accepted(checked).write.mode("overwrite").parquet(f"{accepted}/{BATCH_COLUMN}={batch_id}")
-        hourly_rejected(checked).write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COLUMN}={batch_id}")
-        checked.unpersist()
+        try:
+            hourly_accepted(checked).write.mode("overwrite").parquet(f"{accepted}/{BATCH_COLUMN}={batch_id}")
+            hourly_rejected(checked).write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COLUMN}={batch_id}")
+        finally:
+            checked.unpersist()
 
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:

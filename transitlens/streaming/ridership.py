@@ -1,12 +1,10 @@
 """Ridership from a stream of delivered records.
 
-Records arrive in ``loaded_at`` order.  Copies of a record are identical,
-``loaded_at`` included, so deduplication only has to remember record ids
-for a bounded span of load time: ``dropDuplicatesWithinWatermark`` keeps
-each id for ``dedup_window`` after its load time and then evicts it, which
-bounds the state store however long the stream runs.  Lateness of a record
-against its month plays no part: aggregates are keyed by year and month
-without a watermark on them, so a record delivered 400 days late still
+Files may arrive in any order, backfills of years ago included, so
+deduplication remembers every record id: no watermark drops a record for being
+late.  The ids live in the state store, partitioned by record id; with the
+RocksDB provider they lie on disk, and the store grows by one id per record.
+Aggregates have no watermark either, so a record delivered 400 days late still
 updates its month.
 
 Progress lives in the checkpoint folder, so a restarted query resumes from
@@ -26,8 +24,6 @@ from transitlens.functions.numeric import millions, safe_ratio
 from transitlens.sources.typed import label_trip_counts, named_cards_only, service_modes_only
 from transitlens.streaming.versions import version_path
 
-DEDUP_WINDOW = "1 day"
-
 
 def read_trip_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A stream of raw ridership records from Parquet files landing in
@@ -38,13 +34,10 @@ def read_trip_stream(spark: SparkSession, folder: str, schema, files_per_batch:
     return reader.parquet(folder)
 
 
-def distinct_records(raw_stream: DataFrame, dedup_window: str = DEDUP_WINDOW) -> DataFrame:
-    """Typed records, each record_id once across batches and restarts."""
-    return (
-        label_trip_counts(raw_stream)
-        .withWatermark("loaded_at", dedup_window)
-        .dropDuplicatesWithinWatermark(["record_id"])
-    )
+def distinct_records(raw_stream: DataFrame) -> DataFrame:
+    """Typed records, each record_id once across batches and restarts,
+    whatever order they arrive in."""
+    return label_trip_counts(raw_stream).dropDuplicates(["record_id"])
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
