@@ -2,8 +2,9 @@
 
 Tokens of a page are its elements, each by its place in the nesting, and its
 text blocks outside an article.  Tokens that occur equally often on the same
-pages of a site form an equivalence class.  Classes that occur once a page on
-most pages belong to the template if the element around them does too.  What
+pages of a site form an equivalence class.  Classes on most of a site's pages
+make up its template.  A text belongs to it if it is in the class of an element
+and lies in an element of the template.  What
 the template leaves open are the slots; the page's text is what fills them,
 without those that serve navigation, notices, adverts, forms or comments.
 
@@ -186,11 +187,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
     )
     vectors = checkpointed(vectors.where(F.col("pages") >= LEAST_PAGES))
     site_pages = vectors.groupBy("site").agg(F.max("pages").alias("site_pages"))
-    classes = vectors.join(site_pages, "site").where((F.col("times") == 1) & (F.col("pages") >= LEAST_SHARE * F.col("site_pages")))
-    classes = classes.withColumn("class", F.xxhash64("pages", "vector"))
-    around = classes.where("token = path").select("site", "path", F.col("class").alias("outer"))
-    # A text belongs to the template if the element around it does.
-    nested = classes.where("token <> path").join(around, ["site", "path"])
+    classes = vectors.join(site_pages, "site").where(F.col("pages") >= LEAST_SHARE * F.col("site_pages"))
+    elements = classes.where("token = path")
+    # Texts that share the occurrence vector of an element belong to its class,
+    # and to the template if the element around them does too.
+    valid = elements.select("site", "pages", "vector").distinct()
+    nested = (
+        classes.where("token <> path and times = 1")
+        .join(valid, ["site", "pages", "vector"])
+        .join(elements.select("site", "path"), ["site", "path"])
+    )
     return nested.groupBy(F.col("site").alias("template_site")).agg(F.collect_set("token").alias("fixed"))
 
 
