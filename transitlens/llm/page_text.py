@@ -148,6 +148,10 @@ def read_page(html: str | None) -> tuple[list[Block], dict[int, int]]:
     return page.blocks, page.paths
 
 
+#: The inside of an article, which never counts as template.
+ARTICLE = re.compile(r"(<(article|main)\b[^>]*>).*?(</\2\s*>)", re.IGNORECASE | re.DOTALL)
+
+
 def _text_token(block: Block) -> int:
     return (crc32(block.text.encode(), block.path) << 32 | block.path) - (1 << 63)
 
@@ -159,7 +163,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for site, page_id, html in zip(*(batch.column(c).to_pylist() for c in ("site", "page_id", "html")), strict=True):
-                blocks, paths = read_page(html)
+                blocks, paths = read_page(ARTICLE.sub(r"\1\3", html or ""))
                 rows += [(site, page_id, path, path, n) for path, n in paths.items()]
                 seen: dict[tuple[int, int], int] = {}
                 for b in blocks:

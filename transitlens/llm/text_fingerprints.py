@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from transitlens.llm.cluster import broadcast_if_small, checkpointed
 
 #: Inverse document frequencies, ln(documents / documents with the term), of lexicon terms.
-IDF_BAND = (math.log(1 / 0.15), math.log(1 / 0.002))
+IDF_BAND = (math.log(1 / 0.15), math.log(1 / 0.005))
 #: Random lexicon subsets, each by the share of terms it holds as a power of one
 #: half: large ones tell short texts apart, small ones long texts.
-SUBSETS = (4, 5, 6, 7, 8) * 9
+SUBSETS = (3, 4, 5, 6, 7) * 9
 #: Documents in one ordered run.
 RUN = 2_000
 
