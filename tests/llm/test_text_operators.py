@@ -171,6 +171,16 @@ def test_lines_of_many_pages_go_but_copies_of_a_page_stay(spark, empty):
     assert site_lines.drop_boilerplate(empty).count() == 0
 
 
+def test_next_document_across_ranges_of_uneven_ids(spark, monkeypatch):
+    monkeypatch.setattr(text_fingerprints, "RUN", 5)
+    monkeypatch.setattr(text_fingerprints, "RANGES", 7)
+    ids = [*range(300), *range(10**6, 10**6 + 100), 10**15, -5]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    got = {r.doc_id: r.next_text for r in text_fingerprints.with_next(rows, ["text"]).collect()}
+    down = sorted(ids, reverse=True)
+    assert got == {a: str(b) for a, b in zip(down, down[1:] + down[:1], strict=True)}
+
+
 def test_next_document_and_equal_fingerprints(documents):
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     got = by_id(text_fingerprints.with_next(rows, ["text"]))
@@ -220,6 +230,8 @@ def test_token_totals_follow_signed_changes(spark, model, tmp_path):
     for _ in range(2):
         token_rollups.commit(token_rollups.signed_changes(deleted=counted.where("tokens = 2")), store, 2)
     assert {r.source: (r.documents, r.tokens) for r in token_rollups.totals(spark, store).collect()} == {"s": (1, 3), None: (1, 0)}
+    token_rollups.commit(token_rollups.signed_changes(deleted=counted.where("false")), store, 2)
+    assert {r.source: (r.documents, r.tokens) for r in token_rollups.totals(spark, store).collect()} == before
 
 
 def test_main_text_is_what_fills_the_slots(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.llm.cluster import checkpointed
+from transitlens.llm.cluster import broadcast_if_small, checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,15 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours under the smallest of them, first those above the id, then
     those below, until every component is a star; long chains halve in each
     round.  No id's neighbours are gathered in one place: their minimum is
-    aggregated and joined back.
+    aggregated, stored and joined back, by broadcast or by a join whose
+    crowded partitions Spark can split.
     """
+
     def undirected(pairs: DataFrame) -> DataFrame:
         return pairs.union(pairs.select("b", "a"))
 
     def under_smallest(pairs: DataFrame) -> DataFrame:
         """Pairs of a neighbour and the smallest id among ``a`` and its neighbours."""
         smallest = pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        return pairs.join(smallest, "a")
+        return pairs.join(broadcast_if_small(checkpointed(smallest)), "a")
 
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())

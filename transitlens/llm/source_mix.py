@@ -17,6 +17,8 @@ has size 0 and gives nothing.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +31,6 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 #: Newton steps; a target of a millionth of a source takes 20.
 STEPS = 40
-#: Documents whose running total one task adds up.
-RUN = 20_000
 
 
 def size_of(text: Column) -> Column:
@@ -86,7 +86,9 @@ def plan_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     Documents before ``last_turn`` get one more copy, the one there
     ``last_words`` words.
     """
-    runs = max(1, sizes.count() // RUN)
+    # As many runs as documents in a run: neither their totals nor the documents
+    # of one run are ever too many for a task.
+    runs = max(1, isqrt(sizes.count()))
     # The top bits of the order choose the run, so runs follow each other in it.
     run = F.floor((F.col("turn") / F.lit(2.0**63) + 1) / 2 * runs)
     turns = sizes.where("size > 0").withColumn("run", run).groupBy("source", "run", "turn")

@@ -25,8 +25,10 @@ IDF_BAND = (math.log(1 / 0.15), math.log(1 / 0.005))
 #: Random lexicon subsets, each by the share of terms it holds as a power of one
 #: half: large ones tell short texts apart, small ones long texts.
 SUBSETS = (3, 4, 5, 6, 7) * 9
-#: Documents in one ordered run.
+#: Fewest documents in one ordered run; in a larger corpus, runs and their number both grow with its square root.
 RUN = 2_000
+#: Most ranges of ids with equal shares of the documents.
+RANGES = 1_024
 
 
 def terms_of(text: Column) -> Column:
@@ -83,6 +85,36 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(F.size(pairs) > 0, F.size(same) / F.size(pairs)).otherwise(F.lit(1.0))
 
 
+def _longs(values: list[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def _number_below(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds lie below a value, from two short looks at them."""
+    step = math.isqrt(len(bounds)) + 1
+    start = F.greatest(F.size(F.filter(_longs(bounds[::step]), lambda b: b < value)) - 1, F.lit(0)) * step
+    return start + F.size(F.filter(F.slice(_longs(bounds), start + 1, F.lit(step)), lambda b: b < value))
+
+
+def _run_of(documents: DataFrame, order: str, low: int, high: int, rows: int) -> Column:
+    """The ordered run of ``_id``: ranges with equal shares of the rows, each cut into equal widths."""
+    runs = max(1, rows // max(RUN, math.isqrt(rows)))
+    ranges = min(RANGES, runs)
+    if ranges == 1:
+        return F.lit(0).cast("long")
+    shares = F.split(F.lit(",".join(str(k / ranges) for k in range(1, ranges))), ",").cast("array<double>")
+    bounds = sorted(set(documents.agg(F.percentile_approx(F.col(order).cast("long"), shares, F.lit(20 * RANGES))).first()[0]))
+    cuts = -(-runs // ranges)
+    starts, ends = [low - 1, *(b + 1 for b in bounds)], [*bounds, high]
+    widths = [max(1, -(-(end - start + 1) // cuts)) for start, end in zip(starts, ends, strict=True)]
+    place = _number_below(F.col("_id"), bounds)
+    if cuts == 1:
+        return place.cast("long")
+    offset = F.col("_id") - F.element_at(_longs(starts), place + 1)
+    cut = F.least(F.floor(offset / F.element_at(_longs(widths), place + 1)), F.lit(cuts - 1))
+    return place.cast("long") * cuts + cut
+
+
 def with_next(documents: DataFrame, columns: list[str], order: str = "doc_id") -> DataFrame:
     """Add ``next_<column>`` from the following row in descending order; after the last comes the first.
 
@@ -92,9 +124,8 @@ def with_next(documents: DataFrame, columns: list[str], order: str = "doc_id") -
     """
     bounds = documents.agg(F.min(order), F.max(order), F.count("*")).first()
     low, high, rows = bounds[0] or 0, bounds[1] or 0, bounds[2]
-    width = max(1, (high - low + 2) * RUN // max(rows, 1))
     placed = documents.withColumn("_id", F.coalesce(F.col(order).cast("long"), F.lit(low - 1)))
-    placed = placed.withColumn("_run", F.expr(f"(_id - {low - 1}L) div {width}L"))
+    placed = placed.withColumn("_run", _run_of(documents.where(F.col(order).isNotNull()), order, low, high, rows))
     # The first row of each run also closes the run before it in the order, the next higher one.
     tops = placed.groupBy("_run").agg(F.max("_id").alias("_top"))
     higher = F.lead("_run").over(Window.orderBy("_run"))

@@ -1,17 +1,20 @@
 """Token totals kept up to date by signed changes.
 
-A store holds one folder per committed batch, with the batch's changes already
-summed by source, language and tokenizer version.  Totals are the sum over all
-batches.  An insert adds a document's tokens, a delete takes them away, and a
-revised document does both.  Committing a batch again replaces its folder, so
-a repeated commit counts once.
+A store holds one folder per batch, with the batch's changes already summed by
+source, language and tokenizer version.  Totals are the sum over all batches.
+An insert adds a document's tokens, a delete takes them away, and a revised
+document does both.  Committing a batch again adds a newer commit to its folder
+and only the newest counts, so a repeated commit counts once and a failed one
+changes nothing.
 
 NULL sources and languages are groups of their own; a NULL text has 0 tokens.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,11 +60,16 @@ def commit(changes: DataFrame, store: str, batch: int) -> None:
     sums = changes.groupBy(*KEYS).agg(
         F.sum("sign").cast("long").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).cast("long").alias("tokens")
     )
-    sums.coalesce(1).write.mode("overwrite").parquet(f"{store}/batch={int(batch)}")
+    # A row of zeros lets a commit without changes still take the place of an earlier one.
+    zeros = changes.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(k) for k in KEYS), *map(F.lit, (0, 0)))
+    # One file, so a commit is there as a whole or not at all.
+    name = f"{time.time_ns():020d}-{uuid4().hex}"
+    sums.union(zeros).coalesce(1).write.parquet(f"{store}/batch={int(batch)}/commit={name}")
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version over all committed batches."""
-    committed = spark.read.schema(f"{TOTALS}, batch long").parquet(store)
-    summed = committed.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    commits = spark.read.schema(f"{TOTALS}, batch long, commit string").parquet(store)
+    newest = commits.groupBy("batch").agg(F.max("commit").alias("commit"))
+    summed = commits.join(newest, ["batch", "commit"], "left_semi").groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return summed.where("documents <> 0 or tokens <> 0")
