@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def first_failure(rules: list[tuple[str, Column]]) -> Column:
     """The name of the first rule whose condition is not true (a NULL
     condition fails), or NULL when every rule holds."""
-    expr = None
+    expr = F.lit(None).cast("string") if not rules else None
     for reason, ok in rules:
         bad = ~F.coalesce(ok, F.lit(False))
         expr = F.when(bad, F.lit(reason)) if expr is None else expr.when(bad, F.lit(reason))

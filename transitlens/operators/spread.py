@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.functions.numeric import exact_mean
+
 
 def score_spread(df: DataFrame, keys: list[str], value: str, places: int = 2) -> DataFrame:
     """Per ``keys``: avg_score, best_score, worst_score (each rounded half
@@ -15,7 +17,7 @@ def score_spread(df: DataFrame, keys: list[str], value: str, places: int = 2) ->
     return (
         df.groupBy(*keys)
         .agg(
-            F.round(F.avg(value), places).alias("avg_score"),
+            F.round(exact_mean(value), places).cast("double").alias("avg_score"),
             best.cast("decimal(20,10)").alias("best_score"),
             worst.cast("decimal(20,10)").alias("worst_score"),
         )

@@ -11,23 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions import bands
+from transitlens.functions.labels import SERVICE_MODES
 from transitlens.functions.numeric import millions, safe_ratio
 from transitlens.operators import periods, shares
 from transitlens.operators.sketches import approx_distinct
 from transitlens.sources.typed import service_modes_only
 
 
-def annual_ridership(trips: DataFrame) -> DataFrame:
+def annual_ridership(
+    trips: DataFrame, modes: tuple[str, ...] = tuple(SERVICE_MODES), eras=bands.ERAS
+) -> DataFrame:
     """Trips in millions per year and service mode, with the pandemic era."""
     return (
-        service_modes_only(trips)
+        service_modes_only(trips, modes=modes)
         .groupBy("year", "travel_mode")
         .agg(F.sum("trips").alias("total"))
         .select(
             "year",
             "travel_mode",
             millions(F.col("total"), 1).alias("trips_millions"),
-            bands.era("year").alias("era"),
+            bands.era("year", eras).alias("era"),
         )
         .orderBy("year", "trips_millions")
     )
@@ -52,20 +55,28 @@ def mode_share(trips: DataFrame, year: int = 2023, within_year: bool = False) ->
     )
 
 
-def monthly_ridership(trips: DataFrame, first: int = 2019, last: int = 2023) -> DataFrame:
+def monthly_ridership(
+    trips: DataFrame, first: int = 2019, last: int = 2023, modes: tuple[str, ...] = tuple(SERVICE_MODES)
+) -> DataFrame:
     """Total trips per year and month for the service modes over a range."""
     return (
-        service_modes_only(trips)
+        service_modes_only(trips, modes=modes)
         .where(F.col("year").between(first, last))
         .groupBy("year", "month")
         .agg(F.sum("trips").alias("monthly_trips"))
     )
 
 
-def monthly_seasonality(trips: DataFrame, first: int = 2019, last: int = 2023) -> DataFrame:
+def monthly_seasonality(
+    trips: DataFrame,
+    first: int = 2019,
+    last: int = 2023,
+    modes: tuple[str, ...] = tuple(SERVICE_MODES),
+    seasons=bands.SEASONS,
+) -> DataFrame:
     """Per month across years: mean (millions), highest and lowest monthly
     total, and the school-term season."""
-    scoped = service_modes_only(trips).where(F.col("year").between(first, last))
+    scoped = service_modes_only(trips, modes=modes).where(F.col("year").between(first, last))
     return (
         periods.seasonal_profile(scoped, ["year"], ["month"], "trips")
         .select(
@@ -73,7 +84,7 @@ def monthly_seasonality(trips: DataFrame, first: int = 2019, last: int = 2023) -
             F.round(F.col("avg_total") / F.lit(1_000_000), 2).alias("avg_trips_millions"),
             F.col("max_total").alias("max_trips"),
             F.col("min_total").alias("min_trips"),
-            bands.season("month").alias("season"),
+            bands.season("month", seasons).alias("season"),
         )
         .orderBy(F.col("avg_trips_millions").desc())
     )
@@ -153,11 +164,13 @@ def ridership_year_over_year(trips: DataFrame) -> DataFrame:
     )
 
 
-def ridership_by_era(trips: DataFrame) -> DataFrame:
+def ridership_by_era(
+    trips: DataFrame, modes: tuple[str, ...] = tuple(SERVICE_MODES), eras=bands.ERAS
+) -> DataFrame:
     """Trips per pandemic era and service mode, with months observed."""
     return (
-        service_modes_only(trips)
-        .withColumn("era", bands.era("year"))
+        service_modes_only(trips, modes=modes)
+        .withColumn("era", bands.era("year", eras))
         .groupBy("era", "travel_mode")
         .agg(
             F.sum("trips").alias("total"),

@@ -80,17 +80,27 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, columns: dict[str, str], line_breaks: bool = False
+) -> DataFrame:
     """A headed CSV file, folder or glob with quoted commas and CRLF line
     ends.  ``columns`` maps header text to column name (an empty header,
     such as an unnamed index, is addressed as ``_c<position>``, Spark's name
-    for it); every column is read as a string and renamed, and unlisted
-    columns drop."""
+    for it); spaces around a header don't count.  Every column is read as a
+    string and renamed, and unlisted columns drop.  A header that is not
+    there is an error.
+
+    Large files are split between tasks.  Only ask for ``line_breaks`` inside
+    quoted cells where they occur: each file is then read by one task."""
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .option("inferSchema", False)
         .csv(path)
     )
-    return raw.select([F.col(f"`{h}`").cast(T.StringType()).alias(n) for h, n in columns.items()])
+    found = {c.strip(): c.replace("`", "``") for c in raw.columns}
+    missing = [h for h in columns if h not in found]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks the columns {', '.join(missing)}")
+    return raw.select([F.col(f"`{found[h]}`").cast(T.StringType()).alias(n) for h, n in columns.items()])

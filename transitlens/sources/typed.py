@@ -161,8 +161,10 @@ def hourly_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hourly_accepted(checked), hourly_rejected(checked)
 
 
-def service_modes_only(df: DataFrame, column: str = "travel_mode") -> DataFrame:
-    return df.where(F.col(column).isin(list(L.SERVICE_MODES)))
+def service_modes_only(
+    df: DataFrame, column: str = "travel_mode", modes: tuple[str, ...] = tuple(L.SERVICE_MODES)
+) -> DataFrame:
+    return df.where(F.col(column).isin(list(modes)))
 
 
 def named_cards_only(df: DataFrame, column: str = "card_type") -> DataFrame:
