@@ -247,3 +247,16 @@ def test_main_text_is_what_fills_the_slots(spark):
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1] == "T 1\n\none & two three\n\nfour"
     assert got[9] == got[10] == "" and got[22] == "own text 2"
+
+
+def test_fixed_text_inside_articles_goes_but_copied_articles_stay(spark):
+    # Made-up pages: a notice in every article of one site, and one article under many addresses of another.
+    rng = random.Random(6)
+    body = " ".join(f"w{rng.randrange(999)}" for _ in range(120))
+    page = "<body><article><h1>T {0}</h1><p>own text {0}</p><div><p>Read our terms</p></div></article></body>"
+    copy = "<body><article><h1>Title</h1><p>{1}</p><p>seen {0} times</p></article></body>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(8)]
+    rows += [(20 + i, "http://b.example/", copy.format(i, body)) for i in range(12)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "T 3\n\nown text 3"
+    assert got[25] == f"Title\n\n{body}\n\nseen 5 times"

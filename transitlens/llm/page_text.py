@@ -1,15 +1,16 @@
 """Main text of web pages, by deducing each site's template.
 
 Tokens of a page are its elements, each by its place in the nesting, and its
-text blocks outside an article.  Tokens that occur equally often on the same
+text blocks.  Tokens that occur equally often on the same
 pages of a site form an equivalence class.  Classes on most of a site's pages
 make up its template.  A text belongs to it if it is in the class of an element
 and lies in an element of the template.  What
 the template leaves open are the slots; the page's text is what fills them,
 without those that serve navigation, notices, adverts, forms or comments.
 
-Where a page marks its article, only slots inside it count, and none of their
-text is taken for template, however many pages repeat it.
+Where a page marks its article, only slots inside it count.  Copies and near
+copies of a page count as one page, so an article that a site shows under many
+addresses is not taken for its template.
 
 The text's blocks are joined by an empty line.  A NULL or empty page, and one
 without article text, gives an empty text.
@@ -18,16 +19,21 @@ without article text, gives an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html.parser import HTMLParser
+from uuid import uuid4
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.llm.cluster import broadcast_if_small, checkpointed
+from transitlens.llm.cluster import broadcast_if_small, checkpointed, use_checkpoints
+from transitlens.llm.near_copies import SAMPLE, near_copies
+from transitlens.llm.near_duplicates import run_sets_of
 
 #: A template token is on at least this many pages and this share of a site.
 LEAST_PAGES = 5
@@ -148,45 +154,69 @@ def read_page(html: str | None) -> tuple[list[Block], dict[int, int]]:
     return page.blocks, page.paths
 
 
-#: The inside of an article, which never counts as template.
-ARTICLE = re.compile(r"(<(article|main)\b[^>]*>).*?(</\2\s*>)", re.IGNORECASE | re.DOTALL)
-
-
 def _text_token(block: Block) -> int:
     return (crc32(block.text.encode(), block.path) << 32 | block.path) - (1 << 63)
 
 
-def page_tokens(pages: DataFrame) -> DataFrame:
-    """One row per page and token: ``site``, ``page_id``, ``token``, its element ``path`` and ``times``."""
+def page_slots(blocks: list[Block]) -> list[Block]:
+    """The blocks that can hold a page's text: those in its article if it marks one, without asides."""
+    marked = any(b.main for b in blocks)
+    return [b for b in blocks if not b.aside and (b.main or not marked)]
+
+
+TOKEN = pa.struct([("token", pa.int64()), ("path", pa.int64()), ("times", pa.int64())])
+SLOT = pa.struct([("token", pa.int64()), ("text", pa.string())])
+
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with the ``tokens`` and ``slots`` of each page in place of ``html``.
+
+    ``text_hash`` and ``runs``, a sample of the slots' runs of words, tell copies and near copies.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for site, page_id, html in zip(*(batch.column(c).to_pylist() for c in ("site", "page_id", "html")), strict=True):
-                blocks, paths = read_page(ARTICLE.sub(r"\1\3", html or ""))
-                rows += [(site, page_id, path, path, n) for path, n in paths.items()]
-                seen: dict[tuple[int, int], int] = {}
-                for b in blocks:
-                    if not b.main:
-                        seen[_text_token(b), b.path] = seen.get((_text_token(b), b.path), 0) + 1
-                rows += [(site, page_id, *key, n) for key, n in seen.items()]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)], names=["site", "page_id", "token", "path", "times"]
-            )
-
-    return pages.mapInArrow(tokens, "site string, page_id long, token long, path long, times long")
+            tokens, slots = [], []
+            for html in batch.column("html").to_pylist():
+                blocks, paths = read_page(html)
+                texts = Counter((_text_token(b), b.path) for b in blocks if not b.aside)
+                tokens.append([(path, path, n) for path, n in paths.items()] + [(*key, n) for key, n in texts.items()])
+                slots.append([(_text_token(b), b.text) for b in page_slots(blocks)])
+            texts = ["\n".join(text for _, text in page) for page in slots]
+            columns = {
+                **{c: batch.column(c) for c in ("page_id", "url", "site")},
+                "tokens": pa.array(tokens, pa.list_(TOKEN)),
+                "slots": pa.array(slots, pa.list_(SLOT)),
+                "text_hash": pa.array([int.from_bytes(blake2b(t.encode("utf-8", "replace"), digest_size=7).digest()) for t in texts], pa.int64()),
+                "runs": pa.array([r[:SAMPLE].astype("int64") for r in run_sets_of(pa.array(texts, pa.large_string()))], pa.list_(pa.int64())),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    return pages.select("page_id", "url", "site", "html").mapInArrow(
+        parse,
+        "page_id long, url string, site string, tokens array<struct<token: long, path: long, times: long>>, "
+        "slots array<struct<token: long, text: string>>, text_hash long, runs array<long>",
+    )
+
+
+def different_pages(pages: DataFrame) -> DataFrame:
+    """The pages of each site, with one for every group of copies and near copies."""
+    keyed = pages.where("site is not null").select("site", "page_id", F.xxhash64("site", "text_hash").alias("page"), "runs")
+    copies = near_copies(keyed.select("site", "page", "runs"))
+    keyed = keyed.drop("runs").join(broadcast_if_small(copies), "page", "left")
+    first = keyed.groupBy("site", F.coalesce("copy_of", "page").alias("page")).agg(F.min("page_id").alias("page_id"))
+    return pages.join(broadcast_if_small(checkpointed(first.select("site", "page_id"))), ["site", "page_id"], "left_semi")
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
     """One row per site with a template: ``template_site`` and ``fixed``, the text tokens of the template.
 
-    ``pages`` has ``site``, ``page_id`` and ``html``.  The occurrence vector of
-    a token is kept as a digest, so it can be aggregated over any number of
+    ``pages`` has ``site``, ``page_id`` and ``tokens``.  The occurrence vector
+    of a token is kept as a digest, so it can be aggregated over any number of
     pages.
     """
-    vectors = page_tokens(pages.where("site is not null")).groupBy("site", "token", "path").agg(
+    tokens = pages.select("site", "page_id", F.inline("tokens"))
+    vectors = tokens.groupBy("site", "token", "path").agg(
         F.count("*").alias("pages"), F.max("times").alias("times"), F.bit_xor(F.xxhash64("page_id", "times")).alias("vector")
     )
     vectors = checkpointed(vectors.where(F.col("pages") >= LEAST_PAGES))
@@ -204,30 +234,19 @@ def site_templates(pages: DataFrame) -> DataFrame:
     return nested.groupBy(F.col("site").alias("template_site")).agg(F.collect_set("token").alias("fixed"))
 
 
-def slot_text(html: str | None, fixed: frozenset[int] = frozenset()) -> str:
-    """The text that fills the open slots of a page's template."""
-    blocks, _ = read_page(html)
-    open_slots = [b for b in blocks if not b.aside and (b.main or _text_token(b) not in fixed)]
-    if any(b.main for b in blocks):
-        open_slots = [b for b in open_slots if b.main]
-    return "\n\n".join(b.text for b in open_slots)
-
-
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` for every page of ``page_id``, ``url`` and ``html``."""
+    """``page_id``, ``url`` and ``text`` for every page of ``page_id``, ``url`` and ``html``.
+
+    Pages are parsed once, and what was read of them is stored in the shared folder.
+    """
+    spark = pages.sparkSession
+    use_checkpoints(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/pages-{uuid4().hex}"
     site = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    rows = pages.select("page_id", "url", site.alias("site"), "html")
-    templates = checkpointed(site_templates(rows.select("site", "page_id", "html")))
+    parsed_pages(pages.select("page_id", "url", site.alias("site"), "html")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    templates = checkpointed(site_templates(different_pages(rows)))
     joined = rows.join(broadcast_if_small(templates, 100_000), rows["site"] == templates["template_site"], "left")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [
-                slot_text(html, frozenset(fixed or ()))
-                for html, fixed in zip(batch.column("html").to_pylist(), batch.column("fixed").to_pylist(), strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, type=pa.string())], names=["page_id", "url", "text"]
-            )
-
-    return joined.select("page_id", "url", "html", "fixed").mapInArrow(extract, "page_id long, url string, text string")
+    fixed = F.coalesce("fixed", F.array().cast("array<long>"))
+    open_slots = F.filter("slots", lambda slot: ~F.array_contains(fixed, slot["token"]))
+    return joined.select("page_id", "url", F.array_join(F.transform(open_slots, lambda slot: slot["text"]), "\n\n").alias("text"))
