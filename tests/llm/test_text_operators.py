@@ -260,3 +260,10 @@ def test_fixed_text_inside_articles_goes_but_copied_articles_stay(spark):
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "T 3\n\nown text 3"
     assert got[25] == f"Title\n\n{body}\n\nseen 5 times"
+
+
+def test_articles_inside_comments_do_not_mark_the_main_text():
+    # A made-up page.
+    page = "<body><div><p>the story</p></div><div class='comments'><article>first!</article></div></body>"
+    blocks, _ = page_text.read_page(page)
+    assert [b.text for b in page_text.page_slots(blocks)] == ["the story"]

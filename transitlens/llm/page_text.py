@@ -160,8 +160,9 @@ def _text_token(block: Block) -> int:
 
 def page_slots(blocks: list[Block]) -> list[Block]:
     """The blocks that can hold a page's text: those in its article if it marks one, without asides."""
-    marked = any(b.main for b in blocks)
-    return [b for b in blocks if not b.aside and (b.main or not marked)]
+    open_blocks = [b for b in blocks if not b.aside]
+    marked = any(b.main for b in open_blocks)
+    return [b for b in open_blocks if b.main or not marked]
 
 
 TOKEN = pa.struct([("token", pa.int64()), ("path", pa.int64()), ("times", pa.int64())])
