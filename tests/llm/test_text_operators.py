@@ -187,12 +187,21 @@ def test_next_document_and_equal_fingerprints(documents):
     ids = sorted(got, reverse=True)
     assert all(got[a].next_text == got[b].text for a, b in zip(ids, ids[1:] + ids[:1], strict=True))
     terms = text_fingerprints.lexicon(rows)
-    prints = rows.withColumn("f", text_fingerprints.as_text(text_fingerprints.fingerprint(F.col("text"), terms)))
+    prints = text_fingerprints.with_fingerprint(rows, "text", terms, "f").withColumn("f", text_fingerprints.as_text(F.col("f")))
     by_text = {}
     assert all(by_text.setdefault(r.text, r.f) == r.f for r in prints.collect())
     assert len(set(by_text.values())) > 60
 
 
+def test_terms_of_few_documents_tell_texts_apart(spark):
+    # Every text has a usual word and ten words that only two others of 1,000 have.
+    texts = ["usual " * (k < 100) + " ".join(f"w{k // 3}x{n}" for n in range(10)) for k in range(1000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = text_fingerprints.lexicon(rows)
+    prints = text_fingerprints.with_fingerprint(rows.where("doc_id < 99"), "text", terms, "f")
+    assert prints.select("f").distinct().count() == 33
+
+
 @pytest.fixture(scope="module")
 def model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:

@@ -101,10 +101,10 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint beside those of an edited copy and of the next document."""
     documents = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     terms = text_fingerprints.lexicon(documents)
-    marked = documents.withColumn("hashes", text_fingerprints.fingerprint(F.col("text"), terms))
+    marked = text_fingerprints.with_fingerprint(documents, "text", terms, "hashes")
     paired = text_fingerprints.with_next(marked, ["text", "hashes"])
     changed = paired.withColumn("edited", text_fingerprints.edited(F.col("text"), F.col("next_text")))
-    changed = changed.withColumn("edited_hashes", text_fingerprints.fingerprint(F.col("edited"), terms))
+    changed = text_fingerprints.with_fingerprint(changed, "edited", terms, "edited_hashes")
     return changed.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from transitlens.llm.cluster import broadcast_if_small, checkpointed
 
 #: Inverse document frequencies, ln(documents / documents with the term), of lexicon terms.
-IDF_BAND = (math.log(1 / 0.15), math.log(1 / 0.005))
+IDF_BAND = (math.log(1 / 0.15), math.log(1 / 0.002))
+#: Parts of the lexicon, by the last bits of a term's hash; a term is looked up in one of them.
+PARTS = 1_024
 #: Random lexicon subsets, each by the share of terms it holds as a power of one
 #: half: large ones tell short texts apart, small ones long texts.
 SUBSETS = (3, 4, 5, 6, 7) * 9
@@ -37,8 +39,8 @@ def terms_of(text: Column) -> Column:
     return F.transform(F.array_distinct(F.array_remove(words, "")), lambda w: F.xxhash64(w))
 
 
-def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float] = IDF_BAND) -> list[int]:
-    """The terms inside the band, counted over all documents.
+def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float] = IDF_BAND) -> DataFrame:
+    """One row with the terms inside the band, counted over all documents: ``parts``, an array for each part.
 
     The upper end bounds the lexicon's size: a term in at least a share s of
     all documents is one of at most (mean terms of a document) / s.
@@ -47,16 +49,28 @@ def lexicon(documents: DataFrame, text: str = "text", band: tuple[float, float]
     counts = documents.select(F.explode(F.array_append(terms_of(F.col(text)), F.lit(None))).alias("term"))
     counts = checkpointed(counts.groupBy("term").agg(F.count("*").alias("documents")).where("documents > 1 or term is null"))
     total = counts.where("term is null").select("documents").first()
-    if total is None:
-        return []
-    inside = F.col("documents").between(math.ceil(rare * total[0]), math.floor(usual * total[0]))
-    return sorted(r[0] for r in counts.where(inside & F.col("term").isNotNull()).select("term").collect())
+    rows = total[0] if total else 0
+    inside = F.col("documents").between(math.ceil(rare * rows), math.floor(usual * rows)) & F.col("term").isNotNull()
+    terms = counts.where(inside).select(F.col("term").bitwiseAND(F.lit(PARTS - 1).cast("long")).alias("id"), "term")
+    parts = documents.sparkSession.range(PARTS).join(terms, "id", "left").groupBy("id").agg(F.collect_list("term").alias("terms"))
+    return checkpointed(parts.agg(F.sort_array(F.collect_list(F.struct("id", "terms"))).alias("all")).select(F.col("all.terms").alias("parts")))
 
 
-def fingerprint(text: Column, terms: list[int]) -> Column:
+def with_fingerprint(rows: DataFrame, text: str, terms: DataFrame, name: str) -> DataFrame:
+    """Add the fingerprint of a text column by the lexicon ``terms``."""
+    marked = rows.withColumn("_parts", terms.scalar())
+    return marked.withColumn(name, fingerprint(F.col(text), F.col("_parts"))).drop("_parts")
+
+
+def fingerprint(text: Column, parts: Column) -> Column:
     """One hash for each lexicon subset; 0 where the text has no term of the subset."""
     found = terms_of(text)
-    known = F.filter(found, lambda t: t.isin(terms)) if terms else F.filter(found, lambda t: F.lit(False))
+
+    def is_known(term: Column) -> Column:
+        part = term.bitwiseAND(F.lit(PARTS - 1).cast("long")).cast("int")
+        return F.array_contains(F.get(parts, part), term)
+
+    known = F.filter(found, is_known)
 
     def subset(chosen: Column, number: int, halvings: int) -> Column:
         # Each subset looks at other bits of a term's hash.
