@@ -67,8 +67,7 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicate_groups_equal_all_pairs(documents, empty):
-    texts = {r.doc_id: shingles(r.text) for r in documents.collect()}
+def groups_of_all_pairs(texts):
     group = {i: i for i in texts}
     for a in texts:
         for b in texts:
@@ -76,6 +75,12 @@ def test_near_duplicate_groups_equal_all_pairs(documents, empty):
             if a < b and shared and 100 * shared >= 75 * len(texts[a] | texts[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return group
+
+
+def test_near_duplicate_groups_equal_all_pairs(documents, empty):
+    texts = {r.doc_id: shingles(r.text) for r in documents.collect()}
+    group = groups_of_all_pairs(texts)
     got = by_id(near_duplicates.near_duplicate_groups(documents))
     assert {i: r.component_id for i, r in got.items()} == group
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in texts.items()}
@@ -83,6 +88,16 @@ def test_near_duplicate_groups_equal_all_pairs(documents, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_no_link_between_short_texts_is_missed(spark):
+    rng = random.Random(8)
+    texts = []
+    for size in [8] * 60 + [rng.randint(5, 60) for _ in range(200)]:
+        words = [f"w{rng.randrange(5000)}" for _ in range(size)]
+        texts += [" ".join(words), " ".join(words[: size - max(1, (size - 4) // 4)])]
+    got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {i: r.component_id for i, r in got.items()} == groups_of_all_pairs({i: shingles(t) for i, t in enumerate(texts)})
+
+
 def test_sketch_estimates_follow_the_overlap():
     words = [f"w{k}" for k in range(1200)]
     one, other = " ".join(words[:1000]), " ".join(words[200:])

@@ -9,14 +9,16 @@ runs to all runs).
    hash of its share of the runs as a leading-zero count and mantissa bits.
 2. Documents with equal sets collapse into the one with the smallest id.
 3. Bands of registers are hashed; documents that share a band meet in a
-   bucket.  Each is compared with the bucket's leader: first by the sketches'
+   bucket.  Texts with few runs meet by their rarest runs instead, of which
+   linked ones always share one.  Each is compared with the bucket's leader: first by the sketches'
    estimate, corrected for registers that agree by chance, then on full sets.
 4. Buckets that still hold several components are compared exactly across
    them, in blocks, so no link in a bucket is missed and no bucket's pairs are
    written out.
 
-A pair at the threshold misses every band with a probability of about 1 in
-100,000; more similar pairs do so far more rarely.  A document without an id
+Links of a text with fewer than 100 runs are all found.  Longer pairs can miss
+every band, the more rarely the longer and the more similar they are.  A
+document without an id
 is linked with nothing, has no component and is kept.
 """
 
@@ -46,6 +48,10 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 BANDS = 60
 BAND_REGISTERS = 6
+#: Texts with fewer runs meet others by their rarest runs only.
+FEW_RUNS = 100
+#: Most runs of a text that can be linked with one of few runs.
+MOST_RARE = 100 * (FEW_RUNS - 1) // LEAST_SHARED
 #: Sketch estimates scatter by about 0.03; pairs estimated below this are no links.
 LEAST_ESTIMATE = 0.58
 #: Documents of a bucket that one task compares others with.
@@ -132,7 +138,7 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def with_sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit digest of the set in two columns, and ``registers``."""
+    """``doc_id``, ``n_shingles``, a 128-bit digest of the set in two columns, ``registers``, and the ``runs`` of short texts."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,12 +148,14 @@ def with_sketches(documents: DataFrame) -> DataFrame:
                 digests = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
                 columns = [batch.column("doc_id").slice(row, len(part)), np.diff(first), *digests]
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
+                short = [runs[a:b].view(np.int64) if b - a <= MOST_RARE else None for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*arrays, _binary(sketches(runs, first))], names=["doc_id", "n_shingles", "set_a", "set_b", "registers"]
+                    [*arrays, _binary(sketches(runs, first)), pa.array(short, type=pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "runs"],
                 )
 
     return documents.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
+        sketch, "doc_id long, n_shingles long, set_a long, set_b long, registers binary, runs array<long>"
     )
 
 
@@ -166,6 +174,23 @@ def _bands(sketched: DataFrame) -> DataFrame:
     return sketched.select("doc_id", "registers").mapInArrow(spread, "band long, doc_id long")
 
 
+def _rare_runs(sketched: DataFrame) -> DataFrame:
+    """One row per short text and each of its rarest runs: ``band`` and ``doc_id``.
+
+    Two sets that overlap by the threshold share one of the first runs of each
+    in any common order, if as many are taken as a link may lack, and one more.
+    """
+    runs = sketched.where(F.size("runs") > 0).select("doc_id", "n_shingles", F.explode("runs").alias("run"))
+    # A run of one text only comes first in the order and leads to no other text.
+    shared = checkpointed(runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1"))
+    found = runs.join(broadcast_if_small(shared), "run").groupBy("doc_id", "n_shingles")
+    found = found.agg(F.sort_array(F.collect_list(F.struct("texts", "run"))).alias("shared"))
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * LEAST_SHARED / 100) + 1
+    taken = F.greatest(first - F.col("n_shingles") + F.size("shared"), F.lit(0)).cast("int")
+    rare = found.select("doc_id", F.explode(F.slice("shared", F.lit(1), taken)).alias("rare"))
+    return rare.select(F.xxhash64("rare.run").alias("band"), "doc_id")
+
+
 def _close_pairs(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` whose sketches don't rule out a link."""
 
@@ -273,13 +298,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     equal = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     equal = broadcast_if_small(checkpointed(equal.where("n > 1").drop("n")))
     mapped = sketched.join(equal, ["set_a", "set_b"], "left").withColumn("first", F.coalesce("first", "doc_id"))
-    distinct = mapped.where("n_shingles > 0 and doc_id = first").select("doc_id", "registers")
+    distinct = mapped.where("n_shingles > 0 and doc_id = first").select("doc_id", "n_shingles", "registers", "runs")
+    rare = checkpointed(_rare_runs(distinct))
+    bands = _bands(distinct.where(F.col("n_shingles") >= FEW_RUNS)).union(rare)
 
     # Leaders alternate between the ends of a bucket so that they differ between bands.
-    buckets = _bands(distinct).groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    buckets = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     leader = F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high"))
     buckets = checkpointed(buckets.where("low < high").select("band", leader.alias("leader")))
-    members = checkpointed(_bands(distinct).join(broadcast_if_small(buckets), "band"))
+    members = checkpointed(bands.join(broadcast_if_small(buckets), "band"))
 
     wanted = broadcast_if_small(checkpointed(members.select("doc_id").distinct()))
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
