@@ -13,20 +13,9 @@ from transitlens.plans.sql import statements
 
 SQL = statements()
 
-# Other names under which the loaders are known.
-ALIASES = {
-    "load_fares": jobs.load_fare_schedule,
-    "load_trips": jobs.load_trip_counts,
-    "load_satisfaction": jobs.load_satisfaction_scores,
-    "load_area_modes": jobs.load_area_mode_survey,
-    "load_areas": jobs.load_area_profiles,
-    "load_peak_hours": jobs.load_hourly_counts,
-    "load_holidays": jobs.load_holiday_calendar,
-}
-
 
 def resolve(name):
-    return ALIASES.get(name) or getattr(jobs, name, None) or getattr(blocks, name, None)
+    return getattr(jobs, name, None) or getattr(blocks, name, None)
 
 
 NAMES = sorted(n for n in SQL if resolve(n) is not None)

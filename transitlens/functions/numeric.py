@@ -82,7 +82,7 @@ def exact_mean(c: Column | str) -> Column:
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 
 
-def exact_mean(value: Column | str) -> Column:
+def mean_of_fractions(value: Column | str) -> Column:
     """The mean of fractions with up to 16 decimal places, summed as
     decimals: it doesn't depend on the order of rows, and a mean that equals
     a threshold reaches it."""

@@ -12,8 +12,22 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.plans import deliveries
 from transitlens.plans import fares as fare_plans
-from transitlens.plans import forecast, holidays, hourly, payments, quality, regions, ridership, satisfaction
+from transitlens.plans import (
+    forecast,
+    holidays,
+    hourly,
+    links,
+    patterns,
+    payments,
+    quality,
+    regions,
+    ridership,
+    satisfaction,
+    sites,
+    star,
+)
 from transitlens.sources import raw as R
 from transitlens.sources import sinks, typed
 
@@ -61,6 +75,21 @@ def holiday_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed.holiday_calendar(R.read_feed(spark, source_dir, R.HOLIDAY_CALENDAR))
 
 
+def register(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.read_feed(spark, source_dir, R.SITE_REGISTER)
+
+
+def raw_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The area profile as delivered, with distances unrounded."""
+    return R.read_feed(spark, source_dir, R.AREA_PROFILE)
+
+
+def _stable_folder(spark: SparkSession, source_dir: str, job: str) -> str:
+    """The folder of a job's tables for one source: a rerun replaces them."""
+    source = re.sub(r"\W+", "_", source_dir).strip("_")
+    return f"{sinks.shared_folder(spark)}/transitlens/{job}/{source}"
+
+
 # Loading jobs --------------------------------------------------------------
 
 def _load(spark, df, name, partition_by=("year",)):
@@ -338,8 +367,7 @@ def run_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The suite's reports for ``source_dir``, in one stable folder: a rerun replaces them."""
     from transitlens.plans import suite
 
-    source = re.sub(r"\W+", "_", source_dir).strip("_")
-    return suite.run_report_suite(spark, source_dir, f"{sinks.shared_folder(spark)}/transitlens/report_suite/{source}")
+    return suite.run_report_suite(spark, source_dir, _stable_folder(spark, source_dir, "report_suite"))
 
 
 def station_share_of_mode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,3 +384,111 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     months = t.where(F.col("trips").isNotNull()).groupBy("year").agg(F.countDistinct("month_num").alias("months"))
     last = months.where("months = 12").agg(F.max("year")).first()[0]
     return forecast.forecast_backtest(t, last)
+
+
+# Deliveries ----------------------------------------------------------------
+
+def reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copies of a record report the same month, so the feed is read as delivered."""
+    return deliveries.reporting_gaps(trip_rows(spark, source_dir))
+
+
+def ridership_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.ridership_revisions(trips(spark, source_dir, (*BY_MONTH_NUMBER, "loaded_at")))
+
+
+def complete_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes trips per unit, mode and expected month, and returns the monthly totals."""
+    cells = deliveries.expected_cells(trips(spark, source_dir, (*BY_MONTH_NUMBER, "reporting_unit")))
+    path = f"{_stable_folder(spark, source_dir, 'complete_ridership')}/expected_months"
+    sinks.save_table(cells, path)
+    return deliveries.completed_ridership(sinks.read_table(spark, path))
+
+
+def ridership_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.ridership_anomalies(trips(spark, source_dir, (*BY_MONTH_NUMBER, "reporting_unit")))
+
+
+def reconcile_ridership_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    accepted, _ = hourly_split(spark, source_dir)
+    return deliveries.reconcile_ridership_sources(trips(spark, source_dir, BY_MONTH_NUMBER), accepted)
+
+
+def seasonally_adjusted_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership.seasonally_adjusted_ridership(trips(spark, source_dir, BY_MONTH_NUMBER))
+
+
+def check_table_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the keys of every link and, apart, those without a match; returns one row per link."""
+    keys = links.table_keys(
+        trips(spark, source_dir, ("reporting_unit", "year", "travel_mode", "card_type")),
+        R.read_feed(spark, source_dir, R.HOURLY_COUNTS),
+        register(spark, source_dir),
+        survey(spark, source_dir),
+        raw_areas(spark, source_dir),
+        fare_rows(spark, source_dir),
+    )
+    folder = _stable_folder(spark, source_dir, "table_links")
+    sinks.save_table(keys, f"{folder}/keys")
+    stored = sinks.read_table(spark, f"{folder}/keys")
+    sinks.save_table(links.unmatched_keys(stored), f"{folder}/unmatched_keys")
+    return links.link_summary(stored)
+
+
+# Sites and areas -----------------------------------------------------------
+
+def ridership_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sites.ridership_by_area(trips(spark, source_dir, BY_UNIT), register(spark, source_dir), survey(spark, source_dir))
+
+
+def area_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    accepted, _ = hourly_split(spark, source_dir)
+    return sites.area_peak_hours(
+        accepted, register(spark, source_dir), survey(spark, source_dir), raw_areas(spark, source_dir)
+    )
+
+
+def ridership_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the figures for every level of detail and returns the stored table."""
+    figures = sites.ridership_cube(trips(spark, source_dir, (*BY_CARD, "reporting_unit")), register(spark, source_dir))
+    path = f"{_stable_folder(spark, source_dir, 'ridership_cube')}/figures"
+    sinks.save_table(figures, path)
+    return sinks.read_table(spark, path)
+
+
+def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    accepted, _ = hourly_split(spark, source_dir)
+    labelled = trips(spark, source_dir, ("year", "month_num", "travel_mode", "card_type", "trips"))
+    output = _stable_folder(spark, source_dir, "star_schema")
+    return star.build_star_schema(spark, labelled, accepted, survey(spark, source_dir), output)
+
+
+def transit_choice_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.transit_choice_drivers(survey(spark, source_dir), raw_areas(spark, source_dir))
+
+
+def area_travel_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes each area's travel habits, which every step of the clustering reads."""
+    path = f"{sinks.run_folder(spark, 'area_travel_segments')}/habits"
+    sinks.save_table(patterns.travel_habits(survey(spark, source_dir)), path)
+    return patterns.area_travel_segments(sinks.read_table(spark, path))
+
+
+def area_usage_against_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.area_usage_against_peers(areas(spark, source_dir))
+
+
+def area_commute_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fare_plans.area_commute_cost(survey(spark, source_dir), fare_rows(spark, source_dir))
+
+
+def fare_revenue_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fare_plans.fare_revenue_range(trips(spark, source_dir, BY_CARD), fare_rows(spark, source_dir))
+
+
+def satisfaction_key_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return satisfaction.satisfaction_key_drivers(scores(spark, source_dir))
+
+
+def same_question_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return satisfaction.same_question_by_mode(scores(spark, source_dir))

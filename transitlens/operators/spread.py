@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.functions.numeric import exact_mean
+from transitlens.functions.numeric import mean_of_fractions
 
 
 def score_spread(df: DataFrame, keys: list[str], value: str, places: int = 2) -> DataFrame:
@@ -17,7 +17,7 @@ def score_spread(df: DataFrame, keys: list[str], value: str, places: int = 2) ->
     return (
         df.groupBy(*keys)
         .agg(
-            F.round(exact_mean(value), places).cast("double").alias("avg_score"),
+            F.round(mean_of_fractions(value), places).cast("double").alias("avg_score"),
             best.cast("decimal(20,10)").alias("best_score"),
             worst.cast("decimal(20,10)").alias("worst_score"),
         )

@@ -7,7 +7,7 @@ once) and return an un-executed DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions import bands
@@ -198,3 +198,33 @@ def approx_units_per_mode(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
     )
 
+
+
+def seasonally_adjusted_ridership(trips: DataFrame) -> DataFrame:
+    """Monthly trips per mode without the usual seasonal swing.
+
+    The trend is a centred mean over a year, with half of the months at either
+    end; a calendar month's factor is its mean ratio to the trend, scaled so
+    that a mode's twelve factors average 1."""
+    month = F.col("year") * 12 + F.col("month_num")
+    monthly = service_modes_only(trips).where(month.isNotNull()).groupBy("travel_mode", "year", "month_num")
+    monthly = monthly.agg(F.sum(F.coalesce("trips", F.lit(0.0))).alias("trips"))
+    in_order = Window.partitionBy("travel_mode").orderBy(month)
+    near, wide = in_order.rangeBetween(-5, 5), in_order.rangeBetween(-6, 6)
+    # Each month inside is in both sums, those at the ends in one.
+    trend = F.when(F.count("*").over(wide) == 13, (F.sum("trips").over(near) + F.sum("trips").over(wide)) / 24)
+    ratio = F.when(F.col("trend") > 0, F.col("trips") / F.col("trend"))
+    trended = monthly.withColumn("trend", trend)
+    swings = trended.groupBy("travel_mode", "month_num").agg(F.avg(ratio).alias("swing"))
+    of_mode = Window.partitionBy("travel_mode")
+    whole_year = F.when(F.count("swing").over(of_mode) == 12, F.avg("swing").over(of_mode))
+    factors = swings.select("travel_mode", "month_num", safe_ratio(F.col("swing"), whole_year).alias("seasonal_factor"))
+    return trended.join(factors, ["travel_mode", "month_num"]).select(
+        "travel_mode",
+        "year",
+        "month_num",
+        "trips",
+        "trend",
+        "seasonal_factor",
+        safe_ratio(F.col("trips"), F.col("seasonal_factor")).alias("adjusted_trips"),
+    )

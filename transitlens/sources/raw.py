@@ -19,6 +19,7 @@ AREA_PROFILE = "area_profile"
 FARE_SCHEDULE = "fare_schedule"
 HOURLY_COUNTS = "hourly_counts"
 HOLIDAY_CALENDAR = "holiday_calendar"
+SITE_REGISTER = "site_register"
 
 FEEDS = (
     TRIP_COUNTS,
@@ -28,6 +29,7 @@ FEEDS = (
     FARE_SCHEDULE,
     HOURLY_COUNTS,
     HOLIDAY_CALENDAR,
+    SITE_REGISTER,
 )
 
 
@@ -59,6 +61,7 @@ FEED_SCHEMAS = {
         "station_code string"
     ),
     HOLIDAY_CALENDAR: "day_text string, holiday_name string",
+    SITE_REGISTER: "entry_id bigint, site_code string, lga_id bigint",
 }
 
 
@@ -73,8 +76,9 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     path = feed_path(source_dir, name)
     if name not in FEED_SCHEMAS:
         return spark.read.parquet(path)
-    declared = T.StructType.fromDDL(FEED_SCHEMAS[name]).names
-    missing = [c for c in declared if c not in spark.read.parquet(path).columns]
+    # One look at a file's footer tells all of the feed's columns.
+    delivered = set(spark.read.parquet(path).columns)
+    missing = [c for c in T.StructType.fromDDL(FEED_SCHEMAS[name]).names if c not in delivered]
     if missing:
         raise ValueError(f"feed {name} at {path} lacks the columns {', '.join(missing)}")
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
@@ -84,11 +88,10 @@ def read_csv_text(
     spark: SparkSession, path: str, columns: dict[str, str], line_breaks: bool = False
 ) -> DataFrame:
     """A headed CSV file, folder or glob with quoted commas and CRLF line
-    ends.  ``columns`` maps header text to column name (an empty header,
-    such as an unnamed index, is addressed as ``_c<position>``, Spark's name
-    for it); spaces around a header don't count.  Every column is read as a
-    string and renamed, and unlisted columns drop.  A header that is not
-    there is an error.
+    ends.  ``columns`` maps header text to column name; an empty key stands
+    for the column without a header, such as an index.  Headers match in any
+    order, case and padding.  Every column is read as a string and renamed,
+    and unlisted columns drop.  A header that is not there is an error.
 
     Large files are split between tasks.  Only ask for ``line_breaks`` inside
     quoted cells where they occur: each file is then read by one task."""
@@ -99,8 +102,10 @@ def read_csv_text(
         .option("inferSchema", False)
         .csv(path)
     )
-    found = {c.strip(): c.replace("`", "``") for c in raw.columns}
-    missing = [h for h in columns if h not in found]
+    found = {c.strip().lower(): c.replace("`", "``") for c in raw.columns}
+    # Spark names a column without a header after its position.
+    found |= {"": c for i, c in enumerate(raw.columns) if c == f"_c{i}"}
+    missing = [h or "(no header)" for h in columns if h.lower() not in found]
     if missing:
         raise ValueError(f"CSV at {path} lacks the columns {', '.join(missing)}")
-    return raw.select([F.col(f"`{found[h]}`").cast(T.StringType()).alias(n) for h, n in columns.items()])
+    return raw.select([F.col(f"`{found[h.lower()]}`").cast(T.StringType()).alias(n) for h, n in columns.items()])
