@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm import (
+    byte_pairs,
+    conversation_repair,
     near_duplicates,
     page_text,
     piece_codec,
@@ -25,6 +27,7 @@ from transitlens.llm import (
     site_lines,
     source_mix,
     text_fingerprints,
+    token_alignment,
     toxicity,
 )
 
@@ -59,8 +62,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(documents, rules)
 
 
+def tokenizer_file(name: str) -> bytes:
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def default_piece_model() -> bytes:
-    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return tokenizer_file("piece_bpe_32k.model")
 
 
 def with_piece_digests(documents: DataFrame, model: bytes, keep_ids: bool = False) -> DataFrame:
@@ -131,3 +138,57 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = page_text.extract_text(read(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokens of every document line up, and how well attested their links are."""
+    byte_tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
+    return token_alignment.align_tokens(read(spark, folder, "documents"), byte_tokenizer, default_piece_model())
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's byte-level ids, and a digest of the bytes decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = byte_pairs.BytePairCodec(byte_pairs.read_ranks(ranks))
+        for batch in batches:
+            for row in range(0, batch.num_rows, 256):
+                part = batch.slice(row, 256)
+                ids = [codec.encode(t.as_py()).tolist() for t in part.column("text")]
+                columns = {
+                    "doc_id": part.column("doc_id"),
+                    "n_tokens": pa.array([len(i) for i in ids], type=pa.int64()),
+                    "ids_sha256": pa.array([hashlib.sha256(" ".join(map(str, i)).encode()).hexdigest() for i in ids]),
+                    "decoded_sha256": pa.array([hashlib.sha256(codec.decode(i)).hexdigest() for i in ids]),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return read(spark, folder, "documents").select("doc_id", "text").mapInArrow(digest, schema)
+
+
+def repair_digests(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """How every conversation is mended, with a digest of the result.
+
+    ``messages`` are what arrived of ``conversations``."""
+    repaired = conversation_repair.repair_conversations(messages, conversations)
+    counts = list(conversation_repair.COUNTS)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A conversation's rows follow each other; its last one has the edits.
+        found, between = hashlib.sha256(), b""
+        for batch in batches:
+            digests = []
+            for messages, audit in zip(batch.column("messages").to_pylist(), batch.column("audit").to_pylist(), strict=True):
+                for message in messages:
+                    found.update(between + f"{message['role']}:{message['text']}".encode())
+                    between = b"\n"
+                if audit is not None:
+                    digests.append(found.hexdigest())
+                    found, between = hashlib.sha256(), b""
+            closing = batch.filter(batch.column("audit").is_valid()).select(["conv_id", *counts, "audit"])
+            yield closing.append_column("repaired_sha256", pa.array(digests, pa.string()))
+
+    columns = ", ".join(["conv_id long", *(f"{c} long" for c in counts), "audit string", "repaired_sha256 string"])
+    return repaired.mapInArrow(digest, columns)
