@@ -28,10 +28,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pre-tokens a codec remembers before it starts afresh.
 MOST_TOKENS = 1_000_000
 #: Bits of a rank that one level of the bitmap resolves.
-_BITS = 6
+_BITS = 9
 _LOW = (1 << _BITS) - 1
 #: Stands for the rank of parts that don't merge; it comes after all others.
-NO_PAIR = 1 << 3 * _BITS
+NO_PAIR = 1 << 2 * _BITS
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -45,7 +45,6 @@ class RankQueue:
     def __init__(self) -> None:
         self.buckets: dict[int, list[int]] = {}
         self.top = 0
-        self.middle: dict[int, int] = {}
         self.bottom: dict[int, int] = {}
 
     def push(self, rank: int, position: int) -> None:
@@ -58,27 +57,23 @@ class RankQueue:
         bits = self.bottom.get(word, 0)
         self.bottom[word] = bits | 1 << (rank & _LOW)
         if not bits:
-            high = word >> _BITS
-            self.middle[high] = self.middle.get(high, 0) | 1 << (word & _LOW)
-            self.top |= 1 << high
+            self.top |= 1 << word
 
     def pop(self) -> tuple[int, int] | None:
-        if not self.top:
+        top = self.top
+        if not top:
             return None
-        high = (self.top & -self.top).bit_length() - 1
-        bits = self.middle[high]
-        word = high << _BITS | (bits & -bits).bit_length() - 1
+        word = (top & -top).bit_length() - 1
         bits = self.bottom[word]
         rank = word << _BITS | (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket) if len(bucket) > 1 else bucket.pop()
-        if not bucket:
-            self.bottom[word] = bits & bits - 1
-            if not self.bottom[word]:
-                self.middle[high] &= ~(1 << (word & _LOW))
-                if not self.middle[high]:
-                    self.top &= ~(1 << high)
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        bits &= bits - 1
+        self.bottom[word] = bits
+        if not bits:
+            self.top = top & top - 1
+        return rank, bucket.pop()
 
 
 def merge(token: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -100,7 +95,7 @@ def merge(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     before = NO_PAIR
     for part in range(size - 1):
         rank = rank_at[part]
-        if before > rank <= rank_at[part + 1] and rank != NO_PAIR:
+        if before > rank <= rank_at[part + 1]:
             queue.push(rank, part)
         before = rank
     while entry := queue.pop():
@@ -110,16 +105,24 @@ def merge(token: bytes, ranks: dict[bytes, int]) -> list[int]:
         gone, left = following[part], previous[part]
         right = following[part] = following[gone]
         previous[right] = part
-        rank_at[gone] = NO_PAIR
-        rank_at[part] = rank_of(token[part : following[right]], NO_PAIR) if right < size else NO_PAIR
+        was_right, rank_at[gone] = rank_at[gone], NO_PAIR
+        own = rank_at[part] = rank_of(token[part : following[right]], NO_PAIR) if right < size else NO_PAIR
+        beyond = rank_at[right]
+        near = NO_PAIR
         if left >= 0:
-            rank_at[left] = rank_of(token[left:right], NO_PAIR)
-        # The two new pairs, and those next to them, may now come before their neighbours.
-        for place in (previous[left] if left >= 0 else -1, left, part, right):
-            if place >= 0:
-                rank = rank_at[place]
-                if rank != NO_PAIR and rank_at[previous[place]] > rank <= rank_at[following[place]]:
-                    queue.push(rank, place)
+            was_left = rank_at[left]
+            near = rank_at[left] = rank_of(token[left:right], NO_PAIR)
+            outer = previous[left]
+            far = rank_at[outer] if outer >= 0 else NO_PAIR
+            if far > near <= own and near != NO_PAIR:
+                queue.push(near, left)
+            # The next pairs on either side enter if only the old pair held them back.
+            if was_left < far <= near and far != NO_PAIR and (previous[outer] < 0 or rank_at[previous[outer]] > far):
+                queue.push(far, outer)
+        if near > own <= beyond and own != NO_PAIR:
+            queue.push(own, part)
+        if was_right <= beyond < own and beyond <= rank_at[following[right]]:
+            queue.push(beyond, right)
     ids, part = [], 0
     while part < size:
         ids.append(ranks[token[part : following[part]]])
@@ -133,7 +136,7 @@ class BytePairCodec:
     Pre-tokens are remembered with their ids, up to a bounded number."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
-        if max(ranks.values(), default=0) >> 3 * _BITS:
+        if max(ranks.values(), default=0) >> 2 * _BITS:
             raise ValueError("ranks must lie below 2**18")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}

@@ -152,6 +152,7 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = byte_pairs.BytePairCodec(byte_pairs.read_ranks(ranks))
+        written = {i: str(i) for i in codec.tokens}
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
@@ -159,7 +160,7 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
                 columns = {
                     "doc_id": part.column("doc_id"),
                     "n_tokens": pa.array([len(i) for i in ids], type=pa.int64()),
-                    "ids_sha256": pa.array([hashlib.sha256(" ".join(map(str, i)).encode()).hexdigest() for i in ids]),
+                    "ids_sha256": pa.array([hashlib.sha256(" ".join(map(written.__getitem__, i)).encode()).hexdigest() for i in ids]),
                     "decoded_sha256": pa.array([hashlib.sha256(codec.decode(i)).hexdigest() for i in ids]),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
