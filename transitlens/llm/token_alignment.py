@@ -40,11 +40,15 @@ from transitlens.llm.words import slices
 
 SPACE_MARK = "▁"
 #: Bytes of text in a block, unless one document is longer.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Documents in a block are numbered with this many bits.
 PLACE_BITS = 15
-#: Bytes of the words an aligner remembers before it starts afresh.
-MOST_BYTES = 1 << 25
+#: Bytes that the remembered words may take before an aligner starts afresh, and what a word takes besides its content.
+MOST_BYTES = 1 << 27
+WORD_BYTES = 300
+#: New words are encoded in lines of this many, and this many lines at a time.
+LINE_WORDS = 256
+LINES = 128
 #: Where a text has these, it isn't cut into words: spaces next to white space can join words for either tokenizer.
 _NOT_BY_WORD = regex.compile(r"^ |  | \Z|\s (?=\s)|" + SPACE_MARK)
 
@@ -63,7 +67,8 @@ class Words:
     A word has None for groups if a tokenizer changes its bytes."""
 
     links: list[bytes] = field(default_factory=list)
-    tokens: list[tuple[int, int]] = field(default_factory=list)
+    n_a: list[int] = field(default_factory=list)
+    n_b: list[int] = field(default_factory=list)
     groups: list[str | None] = field(default_factory=list)
 
 
@@ -87,57 +92,80 @@ class Aligner:
             bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
             for i, p in enumerate(pieces)
         ]
+        self.widths = [np.array([len(x) for x in side]) for side in (self.first_bytes, self.second_bytes)]
+        # Every id as it is written inside a group and at the end of its side.
+        sizes = len(self.first_bytes), len(self.second_bytes)
+        self.written = [f"{i}{mark}" for size, marks in zip(sizes, (",|", ",;"), strict=True) for mark in marks for i in range(size)]
+        self.written_width = np.array([len(x) for x in self.written])
         self.known = Words()
         self.index: dict[str, int] = {}
         self.size = 0
 
-    def _align(self, words: list[str]) -> None:
-        """Align new words, each with a space before it, and remember them."""
-        sources = [b" " + w.encode() for w in words]
-        firsts = [e.ids for e in self.first.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        seconds = self.second.encode(words, num_threads=1)
-        vocabularies = self.first_bytes, self.second_bytes
-
-        def joined(side: int, ids: list[int]) -> bytes:
-            return b"".join(map(vocabularies[side].__getitem__, ids))
-
-        flat = [list(chain.from_iterable(side)) for side in (firsts, seconds)]
-        changed: set[int] = set()
-        if any(joined(k, ids) != b"".join(sources) for k, ids in enumerate(flat)):
-            changed = {k for k, source in enumerate(sources) if joined(0, firsts[k]) != source or joined(1, seconds[k]) != source}
-            for k in changed:
-                sources[k], firsts[k], seconds[k] = b"", [], []
-            flat = [list(chain.from_iterable(side)) for side in (firsts, seconds)]
-        ends = [np.cumsum([len(vocabulary[i]) for i in ids]) for vocabulary, ids in zip(vocabularies, flat, strict=True)]
+    def _align(self, lines: list[list[str]]) -> None:
+        """Align lines of new words, each with a space before it, and remember the words."""
+        texts = [" ".join(words) for words in lines]
+        firsts = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        seconds = self.second.encode(texts, num_threads=1)
+        good = []
+        for k, text in enumerate(texts):
+            source = b" " + text.encode()
+            if b"".join(map(self.first_bytes.__getitem__, firsts[k])) == source == b"".join(map(self.second_bytes.__getitem__, seconds[k])):
+                good.append(k)
+            elif len(lines[k]) > 1:
+                self._align([[word] for word in lines[k]])
+            else:
+                self._remember(lines[k], [b""], [0], [0], [None])
+        if good:
+            flat = [np.fromiter(chain.from_iterable(side[k] for k in good), dtype=np.int64) for side in (firsts, seconds)]
+            self._link([word for k in good for word in lines[k]], *flat)
+
+    def _link(self, words: list[str], a: np.ndarray, b: np.ndarray) -> None:
+        ends_a, ends_b = np.cumsum(self.widths[0][a]), np.cumsum(self.widths[1][b])
         # Between two neighbouring boundaries of either side lies one link.
-        cuts, both = np.union1d(*ends), np.intersect1d(*ends)
-        first, second = (np.array(ids, dtype=np.int64)[np.searchsorted(e, cuts)] for ids, e in zip(flat, ends, strict=True))
-        links = (first * len(self.second_bytes) + second).tobytes()
-        names = [list(map(str, ids)) for ids in flat]
-        bounds = [[0, *(np.searchsorted(e, both) + 1).tolist()] for e in ends]
-        groups = [
-            ",".join(names[0][a:b]) + "|" + ",".join(names[1][c:d])
-            for (a, b), (c, d) in zip(pairwise(bounds[0]), pairwise(bounds[1]), strict=True)
-        ]
-        word_ends = np.cumsum([len(source) for source in sources])
+        cuts, both = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+        links = (a[np.searchsorted(ends_a, cuts)] * len(self.second_bytes) + b[np.searchsorted(ends_b, cuts)]).tobytes()
+        # Groups are written one after another, each with the ids of A and then those of B.
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        entry_a = a + len(self.first_bytes) * (both[group_a] == ends_a)
+        entry_b = b + len(self.second_bytes) * (both[group_b] == ends_b) + 2 * len(self.first_bytes)
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        entries = np.concatenate([entry_a, entry_b])[order]
+        text = "".join(map(self.written.__getitem__, entries.tolist()))
+        letters = np.cumsum(self.written_width[entries])
+
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        tokens = [np.searchsorted(ends, word_ends, side="right") for ends in (ends_a, ends_b)]
         link_ends = [0, *np.searchsorted(cuts, word_ends, side="right").tolist()]
-        group_ends = [0, *np.searchsorted(both, word_ends, side="right").tolist()]
+        text_ends = [0, *letters[tokens[0] + tokens[1] - 1].tolist()]
+        self._remember(
+            words,
+            [links[8 * k : 8 * n] for k, n in pairwise(link_ends)],
+            *(np.diff(t, prepend=0).tolist() for t in tokens),
+            [text[k : n - 1] for k, n in pairwise(text_ends)],
+        )
+
+    def _remember(self, words: list[str], links: list[bytes], n_a: list[int], n_b: list[int], groups: list[str | None]) -> None:
         start = len(self.index)
         self.index.update(zip(words, range(start, start + len(words)), strict=True))
-        self.known.links += [links[8 * a : 8 * b] for a, b in pairwise(link_ends)]
-        self.known.tokens += [(len(a), len(b)) for a, b in zip(firsts, seconds, strict=True)]
-        self.known.groups += [None if k in changed else ";".join(groups[a:b]) for k, (a, b) in enumerate(pairwise(group_ends))]
-        self.size += 16 * len(cuts) + 2 * sum(map(len, groups))
+        self.known.links += links
+        self.known.n_a += n_a
+        self.known.n_b += n_b
+        self.known.groups += groups
+        self.size += sum(map(len, words)) + sum(map(len, links)) + sum(len(g or "") for g in groups) + WORD_BYTES * len(words)
 
     def words_of(self, texts: list[str]) -> list[list[int]]:
         """The places in ``known`` of each text's words.  A text that can't be cut is one word."""
         if self.size > MOST_BYTES:
             self.known, self.index, self.size = Words(), {}, 0
-        words = [[t] if _NOT_BY_WORD.search(t) else t.split(" ") for t in texts]
-        new = [w for w in set(chain.from_iterable(words)) if w not in self.index]
-        if new:
-            self._align(new)
-        found = self.index.__getitem__
+        whole = [bool(_NOT_BY_WORD.search(t)) for t in texts]
+        words = [[t] if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
+        index = self.index
+        uncut = {t for t, w in zip(texts, whole, strict=True) if w and t not in index}
+        new = [w for w in set(chain.from_iterable(words)) if w not in index and w not in uncut]
+        lines = [[t] for t in uncut] + [new[k : k + LINE_WORDS] for k in range(0, len(new), LINE_WORDS)]
+        for k in range(0, len(lines), LINES):
+            self._align(lines[k : k + LINES])
+        found = index.__getitem__
         return [list(map(found, w)) for w in words]
 
 
@@ -191,23 +219,22 @@ def indexed(documents: DataFrame, byte_tokenizer: str, piece_model: bytes, block
             texts = [t or "" for t in part.column("text").to_pylist()]
             words, known = aligner.words_of(texts), aligner.known
             size, block = len(texts), first_block + number
-            counts, digests = np.zeros((4, size), dtype=np.int64), [""] * size
+            digests, n_groups = [""] * size, np.zeros(size, dtype=np.int64)
             for k, (text, found) in enumerate(zip(texts, words, strict=True)):
                 groups = [known.groups[w] for w in found]
                 if not text or None in groups:
                     words[k] = []
                     continue
                 joined = ";".join(groups)
-                tokens = [known.tokens[w] for w in found]
-                n_a, n_b, n_groups = sum(t[0] for t in tokens), sum(t[1] for t in tokens), joined.count("|")
-                counts[:, k] = n_a, n_b, n_groups, n_a + n_b - n_groups
+                n_groups[k] = joined.count("|")
                 digests[k] = hashlib.sha256(joined.encode()).hexdigest()
-            columns = dict(zip(("n_a", "n_b", "n_groups", "n_links"), counts, strict=True))
-            yield rows({"block": np.full(size, block), "place": np.arange(size), "doc_id": part.column("doc_id"), "groups_sha256": digests, **columns}, size)
-
-            # Every word of a document once, with its number of uses, then every pair of its words.
             place = np.repeat(np.arange(size), [len(w) for w in words])
             word = np.fromiter(chain.from_iterable(words), dtype=np.int64, count=len(place))
+            n_a, n_b = (np.bincount(place, np.array(n)[word], size).astype(np.int64) for n in (known.n_a, known.n_b))
+            columns = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_a + n_b - n_groups, "groups_sha256": digests}
+            yield rows({"block": np.full(size, block), "place": np.arange(size), "doc_id": part.column("doc_id"), **columns}, size)
+
+            # Every word of a document once, with its number of uses, then every pair of its words.
             used, uses = np.unique(word << PLACE_BITS | place, return_counts=True)
             word, at = np.unique(used >> PLACE_BITS, return_inverse=True)
             links = [known.links[w] for w in word.tolist()]
