@@ -154,11 +154,11 @@ class Aligner:
         self.size += sum(map(len, words)) + sum(map(len, links)) + sum(len(g or "") for g in groups) + WORD_BYTES * len(words)
 
     def words_of(self, texts: list[str]) -> list[list[int]]:
-        """The places in ``known`` of each text's words.  A text that can't be cut is one word."""
+        """The places in ``known`` of each text's words.  A text that can't be cut is one word, an empty one has none."""
         if self.size > MOST_BYTES:
             self.known, self.index, self.size = Words(), {}, 0
         whole = [bool(_NOT_BY_WORD.search(t)) for t in texts]
-        words = [[t] if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
+        words = [[t] if w else t.split(" ") if t else [] for t, w in zip(texts, whole, strict=True)]
         index = self.index
         uncut = {t for t, w in zip(texts, whole, strict=True) if w and t not in index}
         new = [w for w in set(chain.from_iterable(words)) if w not in index and w not in uncut]
