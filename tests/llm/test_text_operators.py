@@ -208,6 +208,33 @@ def test_next_document_and_equal_fingerprints(documents):
     assert len(set(by_text.values())) > 60
 
 
+def test_texts_move_once_to_their_neighbours(documents):
+    rows = documents.select("doc_id", "text", F.array(F.lit(1)).alias("hashes"))
+    plan = text_fingerprints.with_next(rows, ["text", "hashes"])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(_in", plan)) == 1 and len(re.findall(r"\bWindow \[", plan)) == 1
+
+
+def test_fingerprints_equal_plain_hashing(documents):
+    """Lexicon, edited texts and likeness against plain Python, up to the hash of a term list."""
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = {r.doc_id: sorted({w for w in re.split(r"[\x20\x09-\x0D]+", r.text.lower()) if w}) for r in rows.collect()}
+    hashes = {r.w: r.h for r in rows.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("w")).distinct().select("w", F.xxhash64("w").alias("h")).collect()}
+    counts = Counter(w for found in words.values() for w in found)
+    low, high = (np.exp(-x) * len(words) for x in reversed(text_fingerprints.IDF_BAND))
+    band = {w for w, n in counts.items() if n > 1 and np.ceil(low) <= n <= np.floor(high)}
+
+    def chosen(found):
+        known = [w for w in found if w in band] or found
+        masks = [((1 << halvings) - 1) << k for k, halvings in enumerate(text_fingerprints.SUBSETS)]
+        return [tuple(sorted(hashes[w] for w in known if hashes[w] & m == 0)) for m in masks]
+
+    got = by_id(text_fingerprints.with_fingerprint(rows, "text", text_fingerprints.lexicon(rows), "f"))
+    want = {i: chosen(found) for i, found in words.items()}
+    for a, b in zip(sorted(got), sorted(got)[1:]):
+        assert [x == y for x, y in zip(got[a].f, got[b].f, strict=True)] == [x == y for x, y in zip(want[a], want[b], strict=True)]
+    assert all((h == 0) == (not terms) for i in got for h, terms in zip(got[i].f, want[i], strict=True))
+
+
 def test_terms_of_few_documents_tell_texts_apart(spark):
     # Every text has a usual word and ten words that only two others of 1,000 have.
     texts = ["usual " * (k < 100) + " ".join(f"w{k // 3}x{n}" for n in range(10)) for k in range(1000)]

@@ -28,7 +28,7 @@ PARTS = 1_024
 #: half: large ones tell short texts apart, small ones long texts.
 SUBSETS = (3, 4, 5, 6, 7) * 9
 #: Fewest documents in one ordered run; in a larger corpus, runs and their number both grow with its square root.
-RUN = 2_000
+RUN = 500
 #: Most ranges of ids with equal shares of the documents.
 RANGES = 1_024
 
@@ -152,12 +152,12 @@ def with_next(documents: DataFrame, columns: list[str], order: str = "doc_id") -
             F.struct(F.col("_closes").alias("run"), F.lit(True).alias("closing")),
         )
     )
-    spread = placed.join(broadcast_if_small(tops), F.col("_id") == F.col("_top"), "left")
-    spread = spread.withColumn("_place", F.explode(runs))
-    down = Window.partitionBy("_place.run").orderBy("_place.closing", F.desc("_id"), *(F.col(c) for c in columns))
-    for name in columns:
-        spread = spread.withColumn(f"next_{name}", F.lead(name).over(down))
-    return spread.where(~F.col("_place.closing")).select(*documents.columns, *(f"next_{c}" for c in columns))
+    spread = placed.join(broadcast_if_small(tops), F.col("_id") == F.col("_top"), "left").select("*", F.explode(runs).alias("_place"))
+    # Plain columns and one selection, so that rows with their texts move once.
+    spread = spread.select(*documents.columns, "_id", F.col("_place.run").alias("_in"), F.col("_place.closing").alias("_closing"))
+    down = Window.partitionBy("_in").orderBy("_closing", F.desc("_id"), *(F.col(c) for c in columns))
+    following = spread.select(*documents.columns, "_closing", *(F.lead(c).over(down).alias(f"next_{c}") for c in columns))
+    return following.where(~F.col("_closing")).drop("_closing")
 
 
 def edited(text: Column, following: Column) -> Column:
