@@ -9,9 +9,9 @@ input, not on what is left of it.
 2. Every text is parsed by recompression.  Each passage names one symbol that
    all copies of the passage share; symbols of one document only rule their
    passages out.
-3. The passages left are compared by a hash of their words.  The smallest id
-   for each is aggregated and joined back, so no task gathers the documents
-   that share a passage.
+3. The passages left are compared by 96 bits of hashes of their words.  The
+   smallest id for each is aggregated and joined back.  A passage of very many
+   documents is joined in several places, so no task gathers them.
 
 NULL and empty texts have no words.  Texts shorter than a passage are kept
 whole.  Documents without an id neither lose words nor cost others any.  Texts
@@ -40,12 +40,12 @@ from transitlens.llm.words import (
 PASSAGE = 13
 #: Most symbol names (eight bytes each) sent to every executor.
 BROADCAST_NAMES = 4_000_000
-#: Most texts whose lists of places are sent to every executor.
-BROADCAST_TEXTS = 20_000
+#: Places of a passage, in documents, that are joined in one place.
+CROWD = 5_000
 
-
-#: A passage's first word in its text and the hash of its words.
-_PACKED = np.dtype([("place", "<i4"), ("passage", "<i8")])
+#: A passage's first word in its text and two hashes of its words.
+_PACKED = np.dtype([("place", "<i4"), ("check", "<i4"), ("passage", "<i8")])
+PASSAGE_KEY = ["passage", "check"]
 
 
 def passage_symbols(documents: DataFrame, packed: bool = False) -> DataFrame:
@@ -74,6 +74,7 @@ def passage_symbols(documents: DataFrame, packed: bool = False) -> DataFrame:
                     rows = np.empty(len(at), dtype=_PACKED)
                     rows["place"] = at - words.first[text]
                     rows["passage"] = sequence_hash(words.hash, PASSAGE, seed=5)[at].view(np.int64)
+                    rows["check"] = (sequence_hash(words.hash, PASSAGE, seed=6)[at] >> np.uint64(32)).astype("<u4").view("<i4")
                     bounds = (np.append(heads, len(at)) * _PACKED.itemsize).astype(np.int32)
                     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(rows.tobytes())]
                     columns["passages"] = pa.Array.from_buffers(pa.binary(), len(heads), buffers)
@@ -84,7 +85,7 @@ def passage_symbols(documents: DataFrame, packed: bool = False) -> DataFrame:
 
 
 def _unpacked(suspects: DataFrame) -> DataFrame:
-    """One row per suspected passage: ``passage``, ``doc_id``, ``part`` and ``place``."""
+    """One row per suspected passage: ``passage``, ``check``, ``doc_id``, ``part`` and ``place``."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,23 +93,29 @@ def _unpacked(suspects: DataFrame) -> DataFrame:
             rows = np.frombuffer(b"".join(packed), dtype=_PACKED)
             source = np.repeat(np.arange(len(packed)), [len(p) // _PACKED.itemsize for p in packed])
             ids, parts = (batch.column(c).to_numpy()[source] for c in ("doc_id", "part"))
-            columns = [np.ascontiguousarray(rows["passage"]), ids, parts, np.ascontiguousarray(rows["place"])]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["passage", "doc_id", "part", "place"])
+            own = [np.ascontiguousarray(rows[c]) for c in (*PASSAGE_KEY, "place")]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, [*own, ids, parts])], names=[*PASSAGE_KEY, "place", "doc_id", "part"])
 
     return suspects.select("doc_id", "part", "passages").mapInArrow(
-        unpack, "passage long, doc_id long, part long, place int"
+        unpack, "passage long, check int, place int, doc_id long, part long"
     )
 
 
 def repeated_places(documents: DataFrame) -> DataFrame:
     """For texts with repeated passages: ``doc_id``, ``part`` and the passages' first words as ``places``."""
-    counts = passage_symbols(documents).groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    counts = passage_symbols(documents).groupBy("symbol").agg(F.count("*").alias("texts"))
     # Symbol 0 stands for passages without one; they all stay suspects.
-    shared = checkpointed(counts.where("low < high or symbol = 0").select("symbol"))
+    shared = checkpointed(counts.where("texts > 1 or symbol = 0").select("symbol"))
     suspects = passage_symbols(documents, packed=True).join(broadcast_if_small(shared, BROADCAST_NAMES), "symbol")
     passages = _unpacked(suspects)
-    earliest = passages.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeats = passages.join(earliest.where("low < high").select("passage", "low"), "passage").where("doc_id > low")
+    earliest = passages.groupBy(*PASSAGE_KEY).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("places"))
+    crowds = F.ceil(F.col("places") / CROWD).cast("int")
+    earliest = checkpointed(earliest.where("low < high").select(*PASSAGE_KEY, "low", crowds.alias("crowds")))
+    crowded = broadcast_if_small(earliest.where("crowds > 1").select(*PASSAGE_KEY, "crowds"))
+    crowd = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("crowds", F.lit(1))).cast("int")
+    dealt = passages.join(crowded, PASSAGE_KEY, "left").withColumn("crowd", crowd).drop("crowds")
+    copies = earliest.select(*PASSAGE_KEY, "low", F.explode(F.sequence(F.lit(0), F.col("crowds") - 1)).alias("crowd"))
+    repeats = dealt.join(copies, [*PASSAGE_KEY, "crowd"]).where("doc_id > low")
     return repeats.groupBy("doc_id", "part").agg(F.collect_list("place").alias("places"))
 
 
@@ -131,8 +138,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         "text",
         F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("copy"),
     )
-    places = checkpointed(repeated_places(placed.where("doc_id is not null and not copy")))
-    marked = placed.join(broadcast_if_small(places, BROADCAST_TEXTS), ["doc_id", "part"], "left")
+    # The lists of places grow with the corpus, so texts move to them at every size.
+    places = repeated_places(placed.where("doc_id is not null and not copy"))
+    marked = placed.join(places.hint("merge"), ["doc_id", "part"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 512) for b in batches for k in range(0, b.num_rows, 512)):
