@@ -318,3 +318,17 @@ def test_articles_inside_comments_do_not_mark_the_main_text():
     page = "<body><div><p>the story</p></div><div class='comments'><article>first!</article></div></body>"
     blocks, _ = page_text.read_page(page)
     assert [b.text for b in page_text.page_slots(blocks)] == ["the story"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><article><svg class='i' /><p>One</p><p>Two</p></article></body>",
+        "<body><form action='x'><input name='state'><nav>menu</nav><article><p>One</p><p>Two</p></article></form></body>",
+        "<body><div class='layout has-sidebar'><article><p>One</p><p>Two</p></article><div class='right sidebar'>ad</div></div></body>",
+        "<body><div class='modal-page'><main><p>One</p><form><p>Write to us</p></form><p>Two</p></main></div></body>",
+    ],
+)
+def test_articles_inside_wrappers_are_found(page):
+    # Made-up pages.
+    assert [b.text for b in page_text.page_slots(page_text.read_page(page)[0])] == ["One", "Two"]

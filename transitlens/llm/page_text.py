@@ -49,9 +49,10 @@ ASIDE = frozenset(
     "nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu "
     "head title audio video".split()
 )
+FOREIGN = ("svg", "math")
 #: Words in a class, id or role that mark such parts.
 ASIDE_WORD = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
     r"nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -78,10 +79,12 @@ class Block:
 
 @dataclass
 class _Element:
+    """``aside`` says by what the element is no main text: its tag, a form around it or its names."""
+
     tag: str
     path: int
     main: bool
-    aside: bool
+    aside: str
 
 
 @dataclass
@@ -93,7 +96,7 @@ class _Page(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", 0, False, False)]
+        self.open = [_Element("", 0, False, "")]
         self.words: list[str] = []
 
     def end_block(self) -> None:
@@ -101,7 +104,7 @@ class _Page(HTMLParser):
         self.words.clear()
         if text:
             top = self.open[-1]
-            self.blocks.append(Block(top.path, text, top.main, top.aside))
+            self.blocks.append(Block(top.path, text, top.main, bool(top.aside)))
 
     def _close(self, depth: int) -> None:
         if any(e.tag not in INLINE for e in self.open[depth:]):
@@ -125,15 +128,26 @@ class _Page(HTMLParser):
             self.end_block()
         top = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        # A header inside an article holds its title; elsewhere it is the site's.
-        aside = top.aside or tag in ASIDE or (tag == "header" and not top.main)
-        aside = aside or bool(names and tag not in ("html", "body", "article", "main") and ASIDE_WORD.search(names))
+        aside = top.aside
+        if tag in ("article", "main"):
+            # Server pages wrap everything in one form, and layouts have telling names too.
+            if aside == "form" or (tag == "main" and aside == "names"):
+                aside = ""
+        elif not aside:
+            # A header inside an article holds its title; elsewhere it is the site's.
+            if tag in ASIDE or (tag == "header" and not top.main):
+                aside = "form" if tag == "form" else "tag"
+            elif names and tag not in ("html", "body") and ASIDE_WORD.search(names):
+                aside = "names"
         path = crc32(f"{tag} {names}".encode(), top.path)
         self.paths[path] = self.paths.get(path, 0) + 1
         self.open.append(_Element(tag, path, top.main or tag in ("article", "main"), aside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that close themselves.
+        if tag in FOREIGN or any(e.tag in FOREIGN for e in self.open):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -155,7 +169,8 @@ def read_page(html: str | None) -> tuple[list[Block], dict[int, int]]:
 
 
 def _text_token(block: Block) -> int:
-    return (crc32(block.text.encode(), block.path) << 32 | block.path) - (1 << 63)
+    digest = blake2b(block.text.encode("utf-8", "replace"), digest_size=8, salt=block.path.to_bytes(8, "big"))
+    return int.from_bytes(digest.digest(), "big", signed=True)
 
 
 def page_slots(blocks: list[Block]) -> list[Block]:
@@ -165,29 +180,33 @@ def page_slots(blocks: list[Block]) -> list[Block]:
     return [b for b in open_blocks if b.main or not marked]
 
 
-TOKEN = pa.struct([("token", pa.int64()), ("path", pa.int64()), ("times", pa.int64())])
-SLOT = pa.struct([("token", pa.int64()), ("text", pa.string())])
+ELEMENT = pa.struct([("path", pa.int64()), ("times", pa.int32())])
+TEXT = pa.struct([("token", pa.int64()), ("path", pa.int64()), ("times", pa.int32()), ("text", pa.string())])
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``pages`` with the ``tokens`` and ``slots`` of each page in place of ``html``.
+    """``pages`` with the ``elements`` and ``texts`` of each page in place of ``html``.
 
-    ``text_hash`` and ``runs``, a sample of the slots' runs of words, tell copies and near copies.
-    """
+    An element is told by its path.  Texts are in page order; one that can't be
+    main text has a token only, and ``times``, how often a token occurs, is 0
+    where it is repeated.  ``text_hash`` and ``runs``, a sample of the main
+    text's runs of words, tell copies and near copies."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, slots = [], []
+            elements, found, texts = [], [], []
             for html in batch.column("html").to_pylist():
                 blocks, paths = read_page(html)
-                texts = Counter((_text_token(b), b.path) for b in blocks if not b.aside)
-                tokens.append([(path, path, n) for path, n in paths.items()] + [(*key, n) for key, n in texts.items()])
-                slots.append([(_text_token(b), b.text) for b in page_slots(blocks)])
-            texts = ["\n".join(text for _, text in page) for page in slots]
+                slots = {id(b) for b in page_slots(blocks)}
+                blocks = [(_text_token(b), b) for b in blocks if not b.aside]
+                times = Counter(token for token, _ in blocks)
+                elements.append(list(paths.items()))
+                found.append([(t, b.path, times.pop(t, 0), b.text if id(b) in slots else None) for t, b in blocks])
+                texts.append("\n".join(b.text for _, b in blocks if id(b) in slots))
             columns = {
                 **{c: batch.column(c) for c in ("page_id", "url", "site")},
-                "tokens": pa.array(tokens, pa.list_(TOKEN)),
-                "slots": pa.array(slots, pa.list_(SLOT)),
+                "elements": pa.array(elements, pa.list_(ELEMENT)),
+                "texts": pa.array(found, pa.list_(TEXT)),
                 "text_hash": pa.array([int.from_bytes(blake2b(t.encode("utf-8", "replace"), digest_size=7).digest()) for t in texts], pa.int64()),
                 "runs": pa.array([r[:SAMPLE].astype("int64") for r in run_sets_of(pa.array(texts, pa.large_string()))], pa.list_(pa.int64())),
             }
@@ -195,8 +214,8 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
     return pages.select("page_id", "url", "site", "html").mapInArrow(
         parse,
-        "page_id long, url string, site string, tokens array<struct<token: long, path: long, times: long>>, "
-        "slots array<struct<token: long, text: string>>, text_hash long, runs array<long>",
+        "page_id long, url string, site string, elements array<struct<path: long, times: int>>, "
+        "texts array<struct<token: long, path: long, times: int, text: string>>, text_hash long, runs array<long>",
     )
 
 
@@ -212,11 +231,15 @@ def different_pages(pages: DataFrame) -> DataFrame:
 def site_templates(pages: DataFrame) -> DataFrame:
     """One row per site with a template: ``template_site`` and ``fixed``, the text tokens of the template.
 
-    ``pages`` has ``site``, ``page_id`` and ``tokens``.  The occurrence vector
+    ``pages`` has ``site``, ``page_id``, ``elements`` and ``texts``.  The occurrence vector
     of a token is kept as a digest, so it can be aggregated over any number of
     pages.
     """
-    tokens = pages.select("site", "page_id", F.inline("tokens"))
+    elements = F.transform("elements", lambda e: F.struct(e["path"].alias("token"), e["path"].alias("path"), e["times"].alias("times")))
+    texts = F.transform(
+        F.filter("texts", lambda t: t["times"] > 0), lambda t: F.struct(t["token"].alias("token"), t["path"].alias("path"), t["times"].alias("times"))
+    )
+    tokens = pages.select("site", "page_id", F.inline(F.concat(elements, texts)))
     vectors = tokens.groupBy("site", "token", "path").agg(
         F.count("*").alias("pages"), F.max("times").alias("times"), F.bit_xor(F.xxhash64("page_id", "times")).alias("vector")
     )
@@ -244,10 +267,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     use_checkpoints(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/pages-{uuid4().hex}"
     site = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    parsed_pages(pages.select("page_id", "url", site.alias("site"), "html")).write.parquet(path)
+    parsed_pages(pages.select("page_id", "url", site.alias("site"), "html")).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     templates = checkpointed(site_templates(different_pages(rows)))
     joined = rows.join(broadcast_if_small(templates, 100_000), rows["site"] == templates["template_site"], "left")
     fixed = F.coalesce("fixed", F.array().cast("array<long>"))
-    open_slots = F.filter("slots", lambda slot: ~F.array_contains(fixed, slot["token"]))
+    open_slots = F.filter("texts", lambda t: t["text"].isNotNull() & ~F.array_contains(fixed, t["token"]))
     return joined.select("page_id", "url", F.array_join(F.transform(open_slots, lambda slot: slot["text"]), "\n\n").alias("text"))
