@@ -179,20 +179,26 @@ class PieceCodec:
         bounds = [0, *(ends * 8).tolist()]
         self.known.update(zip(new, [data[a:b] for a, b in pairwise(bounds)], strict=True))
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a text.  An empty one says that the text must be segmented as a whole.
+
+        So it must where the text itself has space marks, which merge with those between words."""
+        return text.split(" ") if self.by_word and SPACE_MARK not in text else [""]
+
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text one row per id: the id, and the first and end source byte it covers.
 
         The begin and end ids cover nothing.
         """
         texts = [t or "" for t in texts]
-        words = [t.split(" ") if self.by_word else [""] for t in texts]
+        words = [self._words(t) for t in texts]
         plain = ["" not in w for w in words]
         self._learn(set().union(*(w for w, ok in zip(words, plain, strict=True) if ok)))
         return [self._rows(t, w if ok else None) for t, w, ok in zip(texts, words, plain, strict=True)]
 
     def count_all(self, texts: list[str | None]) -> list[int]:
         """The number of pieces of each text, without begin and end ids."""
-        words = [(t or "").split(" ") if self.by_word else [""] for t in texts]
+        words = [self._words(t or "") for t in texts]
         plain = ["" not in w for w in words]
         new = list(set().union(*(w for w, ok in zip(words, plain, strict=True) if ok)) - self.sizes.keys())
         if len(self.sizes) + len(new) > MOST_CHUNKS:
