@@ -175,11 +175,12 @@ def _cut(toxic: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame) -> Model:
-    """Fit on documents marked toxic in ``labels`` and on documents without a label.
+    """Fit on documents marked toxic in ``labels`` and on a sample of all others.
 
+    The others count as unlabelled, whether they have a label or not.
     At most ``MOST_TOXIC`` and ``MOST_UNLABELLED`` texts are used, those with
     the lowest hashes of their ids.  The class prior is the labelled share of
-    toxic documents.
+    toxic documents, over those of the others that have no label.
     """
     marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = marks.agg(F.avg("toxic")).first()[0] or 0.0
@@ -191,8 +192,10 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame) -> Model:
 
     known = documents.select("doc_id").where(F.col("doc_id").isNotNull())
     toxic = sample(marks.where("toxic = 1").select("doc_id"), MOST_TOXIC)
-    unlabelled = sample(known.join(marks, "doc_id", "left_anti"), MOST_UNLABELLED)
-    return fit(toxic, unlabelled, float(prior))
+    unlabelled = sample(known.join(marks.where("toxic = 1"), "doc_id", "left_anti"), MOST_UNLABELLED)
+    documents_known, marked = known.distinct().count(), marks.agg(F.count("*"), F.sum("toxic")).first()
+    without_label = max(documents_known - marked[0], 0) / max(documents_known - (marked[1] or 0), 1)
+    return fit(toxic, unlabelled, float(prior) * without_label)
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
