@@ -13,8 +13,9 @@ runs to all runs).
    linked ones always share one.  Each is compared with the bucket's leader: first by the sketches'
    estimate, corrected for registers that agree by chance, then on full sets.
 4. Buckets that still hold several components are compared exactly across
-   them, in blocks, so no link in a bucket is missed and no bucket's pairs are
-   written out.
+   them, so no link in a bucket is missed.  The documents of a large bucket,
+   which often share a template only, first meet again by their rarest runs: a
+   template's runs are not among these, and linked documents always share one.
 
 Links of a text with fewer than 100 runs are all found.  Longer pairs can miss
 every band, the more rarely the longer and the more similar they are.  A
@@ -263,6 +264,33 @@ def _links_across(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
 
 
+def _with_runs(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and all ``runs`` of every text."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 64):
+                part = batch.slice(k, 64)
+                sets = [s.view(np.int64) for s in run_sets_of(part.column("text"))]
+                columns = [part.column("doc_id"), pa.array([len(s) for s in sets]), pa.array(sets, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "runs"])
+
+    return texts.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, runs array<long>")
+
+
+def _by_rare_runs(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Members of large buckets in new buckets, one for each of their rarest runs.
+
+    The component with most documents in a bucket is the main one; all others are compared with it."""
+    documents = checkpointed(placed.select("doc_id", "component").distinct())
+    rare = _rare_runs(_with_runs(texts.join(broadcast_if_small(documents.select("doc_id")), "doc_id", "left_semi")))
+    met = checkpointed(rare.join(broadcast_if_small(documents), "doc_id"))
+    sizes = met.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band")
+    main = sizes.agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+    open_ones = broadcast_if_small(checkpointed(main.where("parts > 1").select("band", "main")))
+    return met.join(open_ones, "band").select("band", "doc_id", "component", (F.col("component") != F.col("main")).alias("probe"))
+
+
 def _missed_links(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between components that meet in a bucket, as pairs of components."""
     own = components.select(F.col("id").alias("doc_id"), "component")
@@ -274,11 +302,18 @@ def _missed_links(members: DataFrame, components: DataFrame, texts: DataFrame) -
         F.coalesce("component", "doc_id").alias("component"),
         (F.coalesce("component", "doc_id") != F.coalesce("main", "leader")).alias("probe"),
     )
+    open_buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.bool_or("probe").alias("open")).where("open")
+    open_buckets = checkpointed(open_buckets.select("band", "n"))
+    small = placed.join(broadcast_if_small(open_buckets.where(F.col("n") <= BLOCK).select("band")), "band")
+    large = placed.join(broadcast_if_small(open_buckets.where(F.col("n") > BLOCK).select("band")), "band")
+    return _links_in_blocks(small, texts).union(_links_in_blocks(_by_rare_runs(large, texts), texts))
+
+
+def _links_in_blocks(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links across the components of each bucket; documents marked ``probe`` are compared with all others."""
     # Buckets with the same members and parts need to be compared once only.
-    buckets = placed.groupBy("band").agg(
-        F.count("*").alias("n"), F.bool_or("probe").alias("open"), F.bit_xor(F.xxhash64("doc_id", "probe")).alias("content")
-    )
-    buckets = buckets.where("open").groupBy("n", "content").agg(F.min("band").alias("band"))
+    buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", "probe")).alias("content"))
+    buckets = buckets.groupBy("n", "content").agg(F.min("band").alias("band"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own_block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     block = F.when(F.col("probe"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
