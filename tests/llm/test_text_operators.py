@@ -98,6 +98,17 @@ def test_no_link_between_short_texts_is_missed(spark):
     assert {i: r.component_id for i, r in got.items()} == groups_of_all_pairs({i: shingles(t) for i, t in enumerate(texts)})
 
 
+def test_large_buckets_of_one_template_miss_no_link(spark):
+    """Texts that share a template only, with near copies of some of them, against comparing all pairs."""
+    rng = random.Random(12)
+    template = " ".join(f"t{k}" for k in range(110))
+    own = [[f"w{rng.randrange(10**6)}" for _ in range(70)] for _ in range(500)]
+    texts = [f"{template} {' '.join(words)}" for words in own] + [f"{template} {' '.join(words[:-9])}" for words in own[::25]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = by_id(near_duplicates.near_duplicate_groups(frame))
+    assert {i: r.component_id for i, r in got.items()} == {i: i if i < 500 else 25 * (i - 500) for i in got}
+
+
 def test_sketch_estimates_follow_the_overlap():
     words = [f"w{k}" for k in range(1200)]
     one, other = " ".join(words[:1000]), " ".join(words[200:])
@@ -160,6 +171,29 @@ def test_toxic_texts_are_found_without_clean_examples():
     assert (held_out[:50] >= 0.5).all() and (held_out[50:] < 0.5).all()
 
 
+def test_toxicity_is_learned_where_every_text_has_a_label(spark):
+    # Made-up texts; a tenth of them has a telling word.
+    rng = random.Random(5)
+    rows = [(i, " ".join([f"w{rng.randrange(2000)}" for _ in range(40)] + ["badword"] * (i % 10 == 0))) for i in range(1500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_from_labels(documents, documents.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic")))
+    assert all((r.score >= 0.5) == (r.doc_id % 10 == 0) for r in toxicity.score(documents, model).collect())
+
+
+def test_near_copies_of_an_article_keep_its_lines(spark):
+    # Made-up pages: 200 different ones and 40 copies of one article that differ in a line.
+    rng = random.Random(6)
+
+    def line():
+        return " ".join(f"w{rng.randrange(9999)}" for _ in range(12))
+
+    article = "\n".join(line() for _ in range(6))
+    texts = ["\n".join([*(line() for _ in range(6)), "shared footer"]) for _ in range(200)] + [f"{article}\nseen {k} times" for k in range(40)]
+    pages = spark.createDataFrame([(i, t, "s", 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, source string, site_key int, dropped_lines int")
+    got = by_id(site_lines.drop_boilerplate(pages))
+    assert got[210].text == texts[210] and got[7].text == texts[7].removesuffix("\nshared footer") and got[7].site_key == 1
+
+
 def test_mix_meets_its_targets(documents, empty):
     rows = source_mix.with_mix(documents).collect()
     taken, targets = Counter(), {r.source: r.target for r in rows}
@@ -252,7 +286,7 @@ def model():
 
 def test_pieces_equal_the_library_and_cover_the_source(model):
     codec = piece_codec.PieceCodec(model)
-    texts = [*made_up_texts(), "  a  b ", "日本 🙂", "a\n\nb", "▁x ▁", "<s> </s>", " lead", "trail "]
+    texts = [*made_up_texts(), "  a  b ", "日本 🙂", "a\n\nb", "▁x ▁", "▁ \né", "a▁ b", "<s> </s>", " lead", "trail "]
     want = codec.library.encode([t or "" for t in texts], add_bos=True, add_eos=True)
     for text, ids, rows, size in zip(texts, want, codec.encode_all(texts), codec.count_all(texts), strict=True):
         assert rows[:, 0].tolist() == ids and size == len(ids) - 2

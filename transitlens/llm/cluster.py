@@ -40,3 +40,11 @@ def broadcast_if_small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     Beyond the bound the frame comes back without the hint, and joins shuffle.
     """
     return F.broadcast(frame) if frame.count() <= rows else frame
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of a frame."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -2,8 +2,8 @@
 
 For every site, the pages that contain a line are counted and divided by the
 site's pages; lines above a ratio are boilerplate and leave every text of the
-site.  Identical pages count as one page, so a page that was collected many
-times doesn't turn its own text into boilerplate.
+site.  Copies and near copies of a page count as one page, so an article that
+was collected many times doesn't turn its own text into boilerplate.
 
 Lines are compared without surrounding spaces.  Blank lines are never counted
 or removed.  A NULL site is a site of its own; a NULL text stays NULL.
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.llm.cluster import broadcast_if_small, checkpointed
+from transitlens.llm.cluster import broadcast_if_small, checkpointed, unused_name
+from transitlens.llm.near_copies import near_copies, sampled_runs
 
 #: Share of a site's pages from which a line counts as boilerplate.
 BOILERPLATE_RATIO = 0.05
@@ -33,12 +34,16 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, ratio: float, leas
     array of a site is bounded whatever its number of pages.
     """
     lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""))
-    found = pages.where(F.col(text).isNotNull()).select(
+    filled = pages.where(F.col(text).isNotNull())
+    page = F.xxhash64(site, text).alias("page")
+    copies = near_copies(filled.select(F.col(site).alias("site"), page, sampled_runs(F.col(text)).alias("runs")))
+    found = filled.select(
         F.col(site).alias("site_key"),
-        F.xxhash64(text).alias("page"),
+        page,
         # The hash 0 stands for the page itself.
         F.explode(F.array_append(F.transform(lines, _line_key), F.lit(0).cast("long"))).alias("line"),
     )
+    found = found.join(broadcast_if_small(copies), "page", "left").select("site_key", F.coalesce("copy_of", "page").alias("page"), "line")
     counted = found.distinct().groupBy("site_key", "line").agg(F.count("*").alias("pages"))
     counted = checkpointed(counted.where((F.col("pages") >= least_pages) | (F.col("line") == 0)))
     totals = counted.where("line = 0").select(F.col("site_key").alias("site_total"), F.col("pages").alias("total"))
@@ -59,14 +64,15 @@ def drop_boilerplate(
     least_pages: int = LEAST_PAGES,
 ) -> DataFrame:
     """Every row with boilerplate lines taken out of its text, and ``n_removed``, the lines taken out."""
-    known = checkpointed(boilerplate_lines(pages, site, text, ratio, least_pages))
     rows = pages.drop("n_removed")
-    joined = rows.join(broadcast_if_small(known, 10_000), rows[site].eqNullSafe(known["site_key"]), "left")
+    key, dropped, left = (unused_name(rows, name) for name in ("site_key", "dropped_lines", "left_lines"))
+    known = checkpointed(boilerplate_lines(pages, site, text, ratio, least_pages).toDF(key, dropped))
+    joined = rows.join(broadcast_if_small(known, 10_000), rows[site].eqNullSafe(known[key]), "left")
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("dropped_lines", _line_key(x)))
+    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(dropped, _line_key(x)))
     return (
-        joined.withColumn("_kept", F.when(F.col("dropped_lines").isNotNull(), kept))
-        .withColumn("n_removed", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
-        .withColumn(text, F.when(F.col("n_removed") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
+        joined.withColumn(left, F.when(F.col(dropped).isNotNull(), kept))
+        .withColumn("n_removed", F.coalesce(F.size(lines) - F.size(left), F.lit(0)))
+        .withColumn(text, F.when(F.col("n_removed") > 0, F.array_join(left, "\n")).otherwise(F.col(text)))
         .select(*rows.columns, "n_removed")
     )
