@@ -205,6 +205,24 @@ def test_mix_meets_its_targets(documents, empty):
     assert source_mix.with_mix(empty).count() == 0
 
 
+def test_rates_solve_the_balance_and_depend_on_size(spark):
+    sizes = [("a", k) for k in (5, 50, 500) for _ in range(20)] + [("b", k) for k in (10, 400) for _ in range(9)] + [(None, 7)]
+    totals = {s: sum(k for t, k in sizes if t == s) for s in ("a", "b", None)}
+    targets = {"a": 0.4 * totals["a"], "b": 2.5 * totals["b"], None: 3.0 * totals[None]}
+    frame = spark.createDataFrame([(s, n, float(targets[s])) for s, n in totals.items()], "source string, source_size long, target double")
+    tilts = {r.source: r.tilt for r in source_mix.balanced_tilts(spark.createDataFrame(sizes, "source string, size long"), frame).collect()}
+    rates = {(s, k): min(3.0, np.exp(tilts[s] * k)) for s, k in sizes}
+    assert all(sum(k * rates[t, k] for t, k in sizes if t == s) == pytest.approx(targets[s]) for s in totals)
+    assert rates["a", 5] > rates["a", 50] > rates["a", 500] and rates["b", 10] < rates["b", 400]
+
+
+def test_mixes_keep_clashing_columns_and_agree(spark):
+    rows = [(i, "word " * (i % 40), f"s{i % 4}", i) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, last_turn long")
+    first, again = (by_id(source_mix.with_mix(f)) for f in (frame, frame.repartition(7)))
+    assert first == again and all(r.last_turn == i for i, r in first.items())
+
+
 def test_capped_targets_are_shared_out_again(spark):
     totals = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 10), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_mix.source_targets(totals).collect()}
