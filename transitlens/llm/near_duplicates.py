@@ -13,9 +13,10 @@ runs to all runs).
    linked ones always share one.  Each is compared with the bucket's leader: first by the sketches'
    estimate, corrected for registers that agree by chance, then on full sets.
 4. Buckets that still hold several components are compared exactly across
-   them, so no link in a bucket is missed.  The documents of a large bucket,
-   which often share a template only, first meet again by their rarest runs: a
-   template's runs are not among these, and linked documents always share one.
+   them, so no link in a bucket is missed.  Where very many documents are not in
+   a bucket's main component, they often share a template only; they first meet
+   again by their rarest runs: a template's runs are not among these, and linked
+   documents always share one.
 
 Links of a text with fewer than 100 runs are all found.  Longer pairs can miss
 every band, the more rarely the longer and the more similar they are.  A
@@ -279,7 +280,7 @@ def _with_runs(texts: DataFrame) -> DataFrame:
 
 
 def _by_rare_runs(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Members of large buckets in new buckets, one for each of their rarest runs.
+    """Members of buckets with many components in new buckets, one for each of their rarest runs.
 
     The component with most documents in a bucket is the main one; all others are compared with it."""
     documents = checkpointed(placed.select("doc_id", "component").distinct())
@@ -302,10 +303,10 @@ def _missed_links(members: DataFrame, components: DataFrame, texts: DataFrame) -
         F.coalesce("component", "doc_id").alias("component"),
         (F.coalesce("component", "doc_id") != F.coalesce("main", "leader")).alias("probe"),
     )
-    open_buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.bool_or("probe").alias("open")).where("open")
-    open_buckets = checkpointed(open_buckets.select("band", "n"))
-    small = placed.join(broadcast_if_small(open_buckets.where(F.col("n") <= BLOCK).select("band")), "band")
-    large = placed.join(broadcast_if_small(open_buckets.where(F.col("n") > BLOCK).select("band")), "band")
+    # A few documents outside the main component can go to every block of a bucket; many go by their rarest runs.
+    open_buckets = checkpointed(placed.groupBy("band").agg(F.count_if("probe").alias("probes")).where("probes > 0"))
+    small = placed.join(broadcast_if_small(open_buckets.where(F.col("probes") <= BLOCK).select("band")), "band")
+    large = placed.join(broadcast_if_small(open_buckets.where(F.col("probes") > BLOCK).select("band")), "band")
     return _links_in_blocks(small, texts).union(_links_in_blocks(_by_rare_runs(large, texts), texts))
 
 
