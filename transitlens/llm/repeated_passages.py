@@ -7,8 +7,11 @@ input, not on what is left of it.
 1. Of equal texts, only the one with the smallest id is examined further: the
    others repeat it as a whole.
 2. Every text is parsed by recompression.  Each passage names one symbol that
-   all copies of the passage share; symbols of one document only rule their
-   passages out.
+   all copies of the passage share; symbols of one text only rule their
+   passages out.  The passages left are counted by a hash, and those of one
+   text only drop out.  Both steps send four bytes for each name or passage and
+   leave a filter of bounded size, so nothing else moves for a passage that
+   occurs once.
 3. The passages left are compared by 96 bits of hashes of their words.  The
    smallest id for each is aggregated and joined back.  A passage of very many
    documents is joined in several places, so no task gathers them.
@@ -24,13 +27,17 @@ from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.cluster import broadcast_if_small, checkpointed
+from transitlens.llm.key_filter import PACKED_KEYS, KeyFilter, key_filter, packed_keys
 from transitlens.llm.recompression import parse, window_symbols
 from transitlens.llm.words import (
+    Words,
+    mix,
     sequence_hash,
     slices,
     split_words,
@@ -38,76 +45,80 @@ from transitlens.llm.words import (
 )
 
 PASSAGE = 13
-#: Most symbol names (eight bytes each) sent to every executor.
-BROADCAST_NAMES = 4_000_000
+#: Most texts with copies (two numbers each) sent to every executor.
+BROADCAST_COPIES = 4_000_000
 #: Places of a passage, in documents, that are joined in one place.
 CROWD = 5_000
 
-#: A passage's first word in its text and two hashes of its words.
-_PACKED = np.dtype([("place", "<i4"), ("check", "<i4"), ("passage", "<i8")])
 PASSAGE_KEY = ["passage", "check"]
 
 
-def passage_symbols(documents: DataFrame, packed: bool = False) -> DataFrame:
-    """One row per text and symbol: ``symbol``, ``doc_id`` and ``part``.
+def _once_per_text(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+    order = np.lexsort((keys, text))
+    keys, text = keys[order], text[order]
+    return keys[np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))]
 
-    With ``packed``, the column ``passages`` holds all passages of the text
-    that name the symbol.
-    """
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]]:
+    """Slices of a text column: the first row, the words, and the first words of all passages."""
+    for row, part in slices(texts):
+        words = split_words(part)
+        at = whole_runs(words, PASSAGE)
+        if len(at):
+            yield row, words, at
+
+
+def shared_symbols(documents: DataFrame) -> KeyFilter:
+    """The symbols that passages of more than one text name."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            ids, parts = (batch.column(c).to_numpy() for c in ("doc_id", "part"))
-            for row, part in slices(batch.column("text")):
-                words = split_words(part)
-                at = whole_runs(words, PASSAGE)
-                if not len(at):
-                    continue
-                symbols, text = window_symbols(parse(words), at, PASSAGE, words.hash), words.row[at]
-                order = np.lexsort((symbols, text))
-                text, symbols, at = text[order], symbols[order], at[order]
-                heads = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (symbols[1:] != symbols[:-1])))
-                source = row + text[heads]
-                columns = {"symbol": symbols[heads].view(np.int64), "doc_id": ids[source], "part": parts[source]}
-                columns = {n: pa.array(c) for n, c in columns.items()}
-                if packed:
-                    rows = np.empty(len(at), dtype=_PACKED)
-                    rows["place"] = at - words.first[text]
-                    rows["passage"] = sequence_hash(words.hash, PASSAGE, seed=5)[at].view(np.int64)
-                    rows["check"] = (sequence_hash(words.hash, PASSAGE, seed=6)[at] >> np.uint64(32)).astype("<u4").view("<i4")
-                    bounds = (np.append(heads, len(at)) * _PACKED.itemsize).astype(np.int32)
-                    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(rows.tobytes())]
-                    columns["passages"] = pa.Array.from_buffers(pa.binary(), len(heads), buffers)
-                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-    schema = "symbol long, doc_id long, part long" + ", passages binary" * packed
-    return documents.select("doc_id", "part", "text").mapInArrow(name, schema)
-
-
-def _unpacked(suspects: DataFrame) -> DataFrame:
-    """One row per suspected passage: ``passage``, ``check``, ``doc_id``, ``part`` and ``place``."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, words, at in _passages(batch.column("text")):
+                yield _once_per_text(window_symbols(parse(words), at, PASSAGE, words.hash), words.row[at])
+
+    return key_filter(documents.select("text").mapInArrow(lambda batches: packed_keys(name(batches)), PACKED_KEYS))
+
+
+def shared_passages(documents: DataFrame, symbols: KeyFilter) -> KeyFilter:
+    """The passages of more than one text, looked for among those that name a shared symbol."""
+    shared = documents.sparkSession.sparkContext.broadcast(symbols)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            packed = batch.column("passages").to_pylist()
-            rows = np.frombuffer(b"".join(packed), dtype=_PACKED)
-            source = np.repeat(np.arange(len(packed)), [len(p) // _PACKED.itemsize for p in packed])
-            ids, parts = (batch.column(c).to_numpy()[source] for c in ("doc_id", "part"))
-            own = [np.ascontiguousarray(rows[c]) for c in (*PASSAGE_KEY, "place")]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, [*own, ids, parts])], names=[*PASSAGE_KEY, "place", "doc_id", "part"])
-
-    return suspects.select("doc_id", "part", "passages").mapInArrow(
-        unpack, "passage long, check int, place int, doc_id long, part long"
+            for _, words, at in _passages(batch.column("text")):
+                named = window_symbols(parse(words), at, PASSAGE, words.hash)
+                # Symbol 0 stands for passages without one; they all stay suspects.
+                at = at[(named == 0) | shared.value.may_hold(named)]
+                if len(at):
+                    yield _once_per_text(sequence_hash(words.hash, PASSAGE)[at], words.row[at])
+
+    return key_filter(documents.select("text").mapInArrow(lambda batches: packed_keys(name(batches)), PACKED_KEYS))
+
+
+def suspects(documents: DataFrame, passages: KeyFilter) -> DataFrame:
+    """One row per passage that the filter lets through: ``passage``, ``check``, ``place``, ``doc_id`` and ``part``."""
+    shared = documents.sparkSession.sparkContext.broadcast(passages)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, parts = (batch.column(c).to_numpy() for c in ("doc_id", "part"))
+            for row, words, at in _passages(batch.column("text")):
+                passage = sequence_hash(words.hash, PASSAGE)
+                at = at[shared.value.may_hold(passage[at])]
+                check = sequence_hash(mix(words.hash, seed=6), PASSAGE)[at] >> np.uint64(32)
+                text = words.row[at]
+                place = (at - words.first[text]).astype(np.int32)
+                columns = [passage[at].view(np.int64), check.astype(np.uint32).view(np.int32), place, ids[row + text], parts[row + text]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=[*PASSAGE_KEY, "place", "doc_id", "part"])
+
+    return documents.select("doc_id", "part", "text").mapInArrow(
+        find, "passage long, check int, place int, doc_id long, part long"
     )
 
 
 def repeated_places(documents: DataFrame) -> DataFrame:
     """For texts with repeated passages: ``doc_id``, ``part`` and the passages' first words as ``places``."""
-    counts = passage_symbols(documents).groupBy("symbol").agg(F.count("*").alias("texts"))
-    # Symbol 0 stands for passages without one; they all stay suspects.
-    shared = checkpointed(counts.where("texts > 1 or symbol = 0").select("symbol"))
-    suspects = passage_symbols(documents, packed=True).join(broadcast_if_small(shared, BROADCAST_NAMES), "symbol")
-    passages = _unpacked(suspects)
+    passages = suspects(documents, shared_passages(documents, shared_symbols(documents)))
     earliest = passages.groupBy(*PASSAGE_KEY).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("places"))
     crowds = F.ceil(F.col("places") / CROWD).cast("int")
     earliest = checkpointed(earliest.where("low < high").select(*PASSAGE_KEY, "low", crowds.alias("crowds")))
@@ -119,6 +130,23 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     return repeats.groupBy("doc_id", "part").agg(F.collect_list("place").alias("places"))
 
 
+def _texts_of(places: DataFrame) -> Column:
+    """Whether a row's text may have places; true for all that have."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield mix(batch.column("doc_id").to_numpy())
+
+    ids = places.select("doc_id").mapInArrow(lambda batches: packed_keys(name(batches)), PACKED_KEYS)
+    shared = places.sparkSession.sparkContext.broadcast(key_filter(ids, repeated=False))
+
+    @F.pandas_udf("boolean")
+    def may_have_places(ids: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.may_hold(mix(ids.to_numpy(np.int64))))
+
+    return may_have_places(F.coalesce("doc_id", F.lit(0)))
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left joined by one space, for every row."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -130,7 +158,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     copies = known.groupBy("digest", F.sha2("text", 256).alias("content")).agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
-    copies = broadcast_if_small(checkpointed(copies.where("first < last").select("digest", "first")))
+    copies = broadcast_if_small(checkpointed(copies.where("first < last").select("digest", "first")), BROADCAST_COPIES)
     placed = rows.join(ids, "doc_id", "left").join(copies, "digest", "left")
     placed = placed.select(
         "doc_id",
@@ -138,9 +166,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         "text",
         F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("copy"),
     )
-    # The lists of places grow with the corpus, so texts move to them at every size.
-    places = repeated_places(placed.where("doc_id is not null and not copy"))
-    marked = placed.join(places.hint("merge"), ["doc_id", "part"], "left")
+    # The lists of places grow with the corpus, so texts move to them at every size; those without any stay.
+    places = checkpointed(repeated_places(placed.where("doc_id is not null and not copy")))
+    moves = ~F.col("copy") & _texts_of(places)
+    stay = placed.where(~moves).withColumn("places", F.lit(None).cast("array<int>"))
+    marked = placed.where(moves).join(places.hint("merge"), ["doc_id", "part"], "left").unionByName(stay)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 512) for b in batches for k in range(0, b.num_rows, 512)):
