@@ -3,7 +3,7 @@
 import datetime as dt
 
 from transitlens.functions.numeric import div_floor
-from transitlens.streaming import ridership
+from transitlens.streaming import ridership, versions
 
 SCHEMA = (
     "record_id long, year int, month string, travel_mode string, card_type string, "
@@ -30,3 +30,21 @@ def test_integer_division_is_exact_beyond_doubles(spark):
     df = spark.createDataFrame([(big, 3), (-big, 3), (7, 0), (-7, -2)], "n long, d long")
     got = [r.q for r in df.select(div_floor(df.n, df.d).alias("q")).collect()]
     assert got == [big // 3, -big // 3, None, 3]
+
+
+def test_streams_keep_no_record_in_memory_and_reports_count_copies_once(spark, tmp_path):
+    # Made-up deliveries: the second repeats a record of the first and brings one that is a year late.
+    start = dt.datetime(2024, 3, 1)
+    rows = [(i, 2024, "March", "Bus", ["Adult", "CTP"][i % 2], 1.0, "U1", start + dt.timedelta(days=i)) for i in range(8)]
+    late = (8, 2023, "March", "Bus", "Adult", 5.0, "U1", start + dt.timedelta(days=9))
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for part in (rows[:5], [*rows[4:], late]):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query = ridership.run_report(
+            ridership.contactless_adoption, ridership.read_trip_stream(spark, landing, schema), out, checkpoint
+        )
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    got = {r.year: (r.contactless_trips, r.total_trips, r.contactless_ratio) for r in versions.latest(spark, out).collect()}
+    assert got == {2024: (4.0, 8.0, 0.5), 2023: (0.0, 5.0, 0.0)}

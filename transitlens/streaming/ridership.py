@@ -1,15 +1,12 @@
 """Ridership from a stream of delivered records.
 
-Files may arrive in any order, backfills of years ago included, so
-deduplication remembers every record id: no watermark drops a record for being
-late.  The ids live in the state store, partitioned by record id; with the
-RocksDB provider they lie on disk, and the store grows by one id per record.
-Aggregates have no watermark either, so a record delivered 400 days late still
-updates its month.
+Files may arrive in any order, backfills of years ago included, and no record is
+dropped for being late: one delivered 400 days late still updates its month.  A
+record that an earlier batch had is left out (``streaming.seen``).
 
 Progress lives in the checkpoint folder, so a restarted query resumes from
 the last committed batch: the file source replays nothing committed, and
-the state store restores totals and remembered ids.
+a batch that was under way is done again from the state before it.
 """
 
 from __future__ import annotations
@@ -21,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlens.functions import bands
 from transitlens.functions.labels import CONTACTLESS_CARD
 from transitlens.functions.numeric import millions, safe_ratio
-from transitlens.sources.typed import label_trip_counts, named_cards_only, service_modes_only
+from transitlens.sources.typed import named_cards_only, service_modes_only
+from transitlens.streaming.seen import part_path, unseen_records
+from transitlens.streaming.totals import merge_batch
 from transitlens.streaming.versions import version_path
 
 
@@ -34,13 +33,8 @@ def read_trip_stream(spark: SparkSession, folder: str, schema, files_per_batch:
     return reader.parquet(folder)
 
 
-def distinct_records(raw_stream: DataFrame) -> DataFrame:
-    """Typed records, each record_id once across batches and restarts,
-    whatever order they arrive in."""
-    return label_trip_counts(raw_stream).dropDuplicates(["record_id"])
-
-
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _run(raw_stream: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -50,33 +44,14 @@ def ingest_trip_counts(
     raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Appends each new record to the typed ridership table at ``table``
-    (Parquet, partitioned by year).  The file sink commits each batch once
-    through its metadata log, so replays never duplicate rows."""
-    writer = (
-        distinct_records(raw_stream)
-        .writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year")
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
-
-
-def _snapshot_writer(result: DataFrame, path: str, checkpoint: str):
-    """Complete-mode output: each batch writes the full current result as a
-    new version of the table at ``path`` (read it with
-    :func:`transitlens.streaming.versions.latest`).  A replayed batch
-    rewrites its own version, so the sink is idempotent."""
+    (Parquet, partitioned by batch and year).  A replayed batch replaces its
+    own part, so replays never duplicate rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(path, batch_id))
+        records = unseen_records(batch, batch_id, table)
+        records.write.mode("overwrite").partitionBy("year").parquet(part_path(table, batch_id))
 
-    return (
-        result.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
+    return _run(raw_stream, write, checkpoint, available_now)
 
 
 def annual_ridership(records: DataFrame) -> DataFrame:
@@ -124,5 +99,15 @@ def contactless_adoption(records: DataFrame, card: str = CONTACTLESS_CARD) -> Da
 def run_report(
     report, raw_stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keeps ``report(records)`` current at ``path`` from the stream."""
-    return _run(_snapshot_writer(report(distinct_records(raw_stream)), path, checkpoint), available_now)
+    """Keeps ``report(records)`` current at ``path`` from the stream.
+
+    The report must depend on sums of trips by year, month, mode and card only:
+    it gets their running totals in place of single records.  Each batch writes
+    the full result as a new version of the table (read it with
+    :func:`transitlens.streaming.versions.latest`)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = merge_batch(batch, batch_id, f"{checkpoint}/totals", f"{checkpoint}/records")
+        report(totals).write.mode("overwrite").parquet(version_path(path, batch_id))
+
+    return _run(raw_stream, write, checkpoint, available_now)

@@ -1,26 +1,22 @@
 """Monthly ridership totals kept current by merging each batch of records.
 
-The stream's aggregation state holds the running totals per year, month,
-mode and card type; in update mode each micro-batch emits only the groups
-it changed, with their full new values.  The sink merges those into the
-totals table by key: rows of changed keys are replaced, all others kept.
-Replacing by key makes a replayed batch harmless, and record ids already
-merged are filtered by the stream's deduplication before they reach the
-totals.
+A batch is cleared of records that earlier batches had (``streaming.seen``),
+summed per year, month, mode and card type, and merged by these keys into the
+totals before it.  A late record updates its group.  The work of a batch grows
+with the batch, not with all records so far.
 
 Each merge writes a new version of the table (``streaming.versions``);
-readers take the highest version with ``versions.latest``.
+readers take the highest version with ``versions.latest``.  A replayed batch
+starts from the totals before it and rewrites its own version.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transitlens.streaming.ridership import distinct_records
+from transitlens.streaming.seen import remember, unseen_records
 from transitlens.streaming.versions import version_path, versions_before
 
 KEYS = ["year", "month", "travel_mode", "card_type"]
@@ -34,35 +30,33 @@ def monthly_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of every key in ``updates`` replaced.
-    Keys compare NULL-safe, so a NULL year or month is a key like any other."""
-    changed = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[f"_k_{k}"]) for k in keys])
-    kept = current.join(changed, cond, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+def merge_totals(current: DataFrame, added: DataFrame) -> DataFrame:
+    """Both totals as one; a NULL year or month is a key like any other."""
+    return current.unionByName(added).groupBy(*KEYS).agg(
+        F.sum("records").alias("records"),
+        F.sum("trips").alias("trips"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table: str, ledger: str) -> DataFrame:
+    """Merges a batch of raw records into ``table`` and returns the totals."""
+    spark = batch.sparkSession
+    totals = monthly_totals(unseen_records(batch, batch_id, ledger, (*KEYS, "trips", "loaded_at")))
+    if batch_id > 0:
+        totals = merge_totals(versions_before(spark, table, batch_id), totals)
+    totals.coalesce(1).write.mode("overwrite").parquet(version_path(table, batch_id))
+    remember(batch, batch_id, ledger)
+    return spark.read.parquet(version_path(table, batch_id))
 
 
 def upsert_monthly_totals(
     raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    spark = raw_stream.sparkSession
-    columns = KEYS + ["records", "trips", "last_loaded_at"]
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.select(*columns)
-        if batch_id == 0:
-            merged = updates
-        else:
-            merged = merge_by_key(versions_before(spark, table, batch_id), updates, KEYS)
-        merged.write.mode("overwrite").parquet(version_path(table, batch_id))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, table, f"{checkpoint}/records")
 
-    writer = (
-        monthly_totals(distinct_records(raw_stream))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-    )
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
