@@ -48,3 +48,23 @@ def test_streams_keep_no_record_in_memory_and_reports_count_copies_once(spark, t
         assert not query.lastProgress["stateOperators"]
     got = {r.year: (r.contactless_trips, r.total_trips, r.contactless_ratio) for r in versions.latest(spark, out).collect()}
     assert got == {2024: (4.0, 8.0, 0.5), 2023: (0.0, 5.0, 0.0)}
+
+
+def run_in_two_deliveries(spark, folder, report):
+    # Made-up deliveries: the second repeats a record of the first and brings one for an earlier month.
+    start = dt.datetime(2024, 3, 1)
+    first = [(i, 2024, "March", "Bus", "Adult", 1e6, "U1", start + dt.timedelta(days=i)) for i in range(4)]
+    late = (4, 2024, "January", "Bus", "Adult", 2e6, "U1", start + dt.timedelta(days=4))
+    landing, out, checkpoint = (str(folder / n) for n in ("landing", "out", "checkpoint"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for part in (first, [first[3], late]):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query = ridership.run_report(report, ridership.read_trip_stream(spark, landing, schema), out, checkpoint)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    return [tuple(r) for r in versions.latest(spark, out).collect()]
+
+
+def test_monthly_stream_needs_no_state(spark, tmp_path):
+    got = run_in_two_deliveries(spark, tmp_path, ridership.monthly_ridership)
+    assert sorted(got) == [(2024, "January", 2e6), (2024, "March", 4e6)]
