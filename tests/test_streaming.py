@@ -68,3 +68,8 @@ def run_in_two_deliveries(spark, folder, report):
 def test_monthly_stream_needs_no_state(spark, tmp_path):
     got = run_in_two_deliveries(spark, tmp_path, ridership.monthly_ridership)
     assert sorted(got) == [(2024, "January", 2e6), (2024, "March", 4e6)]
+
+
+def test_annual_stream_needs_no_state(spark, tmp_path):
+    got = run_in_two_deliveries(spark, tmp_path, ridership.annual_ridership)
+    assert got == [(2024, "Bus", 6.0, "Post-COVID")]
