@@ -73,3 +73,16 @@ def test_monthly_stream_needs_no_state(spark, tmp_path):
 def test_annual_stream_needs_no_state(spark, tmp_path):
     got = run_in_two_deliveries(spark, tmp_path, ridership.annual_ridership)
     assert got == [(2024, "Bus", 6.0, "Post-COVID")]
+
+
+def test_stored_records_need_no_state(spark, tmp_path):
+    # A made-up record that is delivered twice.
+    row = (1, 2024, "March", "Bus", "Adult", 1.0, "U1", dt.datetime(2024, 3, 1))
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for _ in range(2):
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query = ridership.ingest_trip_counts(ridership.read_trip_stream(spark, landing, schema), table, checkpoint)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert spark.read.parquet(table).count() == 1
