@@ -122,6 +122,20 @@ def test_long_chains_are_one_component(spark):
     assert {r.id: r.component for r in got} == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99}
 
 
+def test_components_of_few_links_take_few_jobs(spark):
+    # Every job leaves its plan, stages and threads in the driver's memory.
+    context = spark.sparkContext
+    context.setJobGroup("few-links", "components of a chain")
+    try:
+        got = connected_components(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")).collect()
+        jobs = len(context.statusTracker().getJobIdsForGroup("few-links"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+    assert {tuple(r) for r in got} == {(i, 0) for i in range(41)}
+    assert jobs < 100
+
+
 def test_passages_of_earlier_documents_are_removed(documents, empty):
     first, want = {}, {}
     for row in sorted(documents.collect(), key=lambda r: r.doc_id):

@@ -306,8 +306,12 @@ def _missed_links(members: DataFrame, components: DataFrame, texts: DataFrame) -
     # A few documents outside the main component can go to every block of a bucket; many go by their rarest runs.
     open_buckets = checkpointed(placed.groupBy("band").agg(F.count_if("probe").alias("probes")).where("probes > 0"))
     small = placed.join(broadcast_if_small(open_buckets.where(F.col("probes") <= BLOCK).select("band")), "band")
-    large = placed.join(broadcast_if_small(open_buckets.where(F.col("probes") > BLOCK).select("band")), "band")
-    return _links_in_blocks(small, texts).union(_links_in_blocks(_by_rare_runs(large, texts), texts))
+    links = _links_in_blocks(small, texts)
+    crowded = open_buckets.where(F.col("probes") > BLOCK).select("band")
+    if crowded.isEmpty():
+        return links
+    large = placed.join(broadcast_if_small(crowded), "band")
+    return links.union(_links_in_blocks(_by_rare_runs(large, texts), texts))
 
 
 def _links_in_blocks(placed: DataFrame, texts: DataFrame) -> DataFrame:
