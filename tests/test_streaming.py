@@ -111,3 +111,13 @@ def test_reports_can_skip_records_of_other_load_times(spark, tmp_path):
         (day, day + dt.timedelta(days=3)), (day + dt.timedelta(days=3), day + dt.timedelta(days=4))
     ]
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+
+
+def test_stored_records_can_be_skipped_by_load_time(spark, tmp_path):
+    time = dt.datetime(2024, 3, 1)
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    records = spark.createDataFrame([(1, 2024, "March", "Bus", "Adult", 1.0, "U1", time)], SCHEMA)
+    records.write.parquet(landing)
+    stream = ridership.read_trip_stream(spark, landing, records.schema)
+    ridership.ingest_trip_counts(stream, table, checkpoint).awaitTermination()
+    assert load_time_ranges(table) == [(time, time)]

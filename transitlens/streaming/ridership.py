@@ -19,7 +19,7 @@ from transitlens.functions import bands
 from transitlens.functions.labels import CONTACTLESS_CARD
 from transitlens.functions.numeric import millions, safe_ratio
 from transitlens.sources.typed import named_cards_only, service_modes_only
-from transitlens.streaming.seen import part_path, unseen_records
+from transitlens.streaming.seen import part_path, time_ranges_kept, unseen_records
 from transitlens.streaming.totals import merge_batch
 from transitlens.streaming.versions import version_path
 
@@ -48,6 +48,7 @@ def ingest_trip_counts(
     own part, so replays never duplicate rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        time_ranges_kept(batch)
         records = unseen_records(batch, batch_id, table)
         records.write.mode("overwrite").partitionBy("year").parquet(part_path(table, batch_id))
 
